@@ -33,7 +33,8 @@ def utc_ntz(micros: str | Column) -> Column:
     days = F.floor(m / F.lit(MICROS_PER_DAY))
     rest = m - days * F.lit(MICROS_PER_DAY)
     midnight = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
-    return F.timestampadd("MICROSECOND", rest, midnight)
+    seconds = (rest / F.lit(1_000_000)).cast("decimal(18,6)")
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def utc_date(micros: str | Column) -> Column:
@@ -81,3 +82,14 @@ def is_finite(c: str | Column) -> Column:
 # optional exponent, surrounding blanks allowed.
 NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 DIGITS_TEXT = r"^[0-9]+$"
+
+
+def keep_rows(df, cond: Column):
+    """Keep the rows where ``cond`` is true, as a generator instead of a filter.
+
+    A filter on a column computed through several projections is pushed down
+    by substituting every alias, which can inline a whole parsing pipeline
+    into one predicate.  Exploding a zero-or-one element array keeps the
+    condition where it is computed.
+    """
+    return df.select("*", F.explode(F.when(cond, F.array(F.lit(0)))).alias("_kept")).drop("_kept")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import DIGITS_TEXT, NUMERIC_TEXT, col, is_finite
+from tapelake.functions.columns import DIGITS_TEXT, NUMERIC_TEXT, col, is_finite, keep_rows
 
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
@@ -58,19 +58,22 @@ def _is_integer_type(t: Column) -> Column:
 
 def number_value(field: Column) -> Column:
     """A finite double from a JSON number or numeric string; NULL otherwise."""
-    t = _type(field)
-    text = F.try_variant_get(field, "$", "string")
-    raw = (
-        F.when(_is_number_type(t), F.try_variant_get(field, "$", "double"))
-        .when((t == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast("double"))
+    return _number(_type(field), text_value(field), field)
+
+
+def _number(t: Column, text: Column, field: Column) -> Column:
+    raw = F.when(_is_number_type(t), F.try_variant_get(field, "$", "double")).when(
+        (t == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast("double")
     )
     return F.when(is_finite(raw), raw)
 
 
 def integer_value(field: Column, allow_text: bool = True) -> Column:
     """A long from a JSON integer (or a digit string when ``allow_text``); NULL otherwise."""
-    t = _type(field)
-    text = F.try_variant_get(field, "$", "string")
+    return _integer(_type(field), text_value(field), field, allow_text)
+
+
+def _integer(t: Column, text: Column, field: Column, allow_text: bool = True) -> Column:
     out = F.when(_is_integer_type(t), F.try_variant_get(field, "$", "bigint"))
     if allow_text:
         out = out.when((t == "STRING") & text.rlike(DIGITS_TEXT), text.try_cast("bigint"))
@@ -82,84 +85,88 @@ def text_value(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
-def _truthy_text(field: Column) -> Column:
-    """Text of a value that is truthy: not null, 0, false, empty text, [] or {}."""
-    t = _type(field)
-    text = text_value(field)
-    falsy = (
-        ~_present(field)
-        | (_is_number_type(t) & (F.try_variant_get(field, "$", "double") == 0))
-        | ((t == "BOOLEAN") & (text == "false"))
-        | ((t == "STRING") & (text == ""))
-        | F.to_json(field).isin("[]", "{}")
-    )
-    return F.when(~falsy, F.coalesce(text, F.to_json(field)))
-
-
 PARSED_FIELDS = ["shape", "symbol", "price", "quantity", "trade_time", "trade_id", "reason"]
 
+# Shape 1 names its fields; shapes 2 and 3 use the exchange's one-letter keys
+# on the ``data`` member or on the message itself.
+_NAMED = ["symbol", "price", "quantity", "trade_time", "trade_id"]
+_LETTERS = ["s", "p", "q", "T", "t"]
+_SLOTS = ["sym", "price", "qty", "time", "id"]
+
 
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``shape, symbol, price, quantity, trade_time, trade_id, reason`` parsed from ``payload``.
 
     Accepted payloads have ``reason`` NULL and the five trade fields filled;
-    rejected ones have ``reason`` set and those five NULL.  The work is split
-    into projections so each payload is parsed once and each field is read
-    once; Catalyst keeps them apart because the expressions are reused.
+    rejected ones have ``reason`` set and those five NULL.  Each stage is its
+    own projection so a payload is parsed once and each field is read, typed
+    and converted once.
     """
+    v = F.col("_v")
     staged = df.withColumn("_v", F.try_parse_json(F.col(payload)))
     staged = staged.withColumn(
+        "_v", F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    ).withColumn(
         "_shape",
-        F.when(F.col("_v").isNull() | ~F.schema_of_variant("_v").startswith("OBJECT"), F.lit(None).cast("int"))
-        .when(_get(F.col("_v"), "$.symbol").isNotNull(), F.lit(1))
-        .when(_get(F.col("_v"), "$.data").isNotNull(), F.lit(2))
+        F.when(v.isNull(), F.lit(None).cast("int"))
+        .when(_get(v, "$.symbol").isNotNull(), F.lit(1))
+        .when(_get(v, "$.data").isNotNull(), F.lit(2))
         .otherwise(F.lit(3)),
     )
-    names = ["_sym", "_price", "_qty", "_time", "_id"]
     shape = F.col("_shape")
-    v = F.col("_v")
+    staged = staged.withColumn("_o", F.when(shape == 2, _get(v, "$.data")).otherwise(v))
+    o = F.col("_o")
     staged = staged.select(
         "*",
         *[
-            F.when(shape == 1, _get(v, SHAPE_FIELDS[1][i]))
-            .when(shape == 2, _get(v, SHAPE_FIELDS[2][i]))
-            .when(shape == 3, _get(v, SHAPE_FIELDS[3][i]))
-            .alias(n)
-            for i, n in enumerate(names)
+            F.when(shape == 1, _get(v, f"$.{named}")).otherwise(_get(o, f"$.{letter}")).alias(f"_{slot}")
+            for named, letter, slot in zip(_NAMED, _LETTERS, _SLOTS)
         ],
-    ).drop("_v")
-    id_text = F.coalesce(text_value(F.col("_id")), F.to_json(F.col("_id")))
+    ).drop("_v", "_o")
     staged = staged.select(
         "*",
-        text_value(F.col("_sym")).alias("_symbol"),
-        number_value(F.col("_price")).alias("_p"),
-        number_value(F.col("_qty")).alias("_q"),
-        integer_value(F.col("_time")).alias("_t"),
-        F.when(shape == 1, _truthy_text(F.col("_id")))
-        .when(_present(F.col("_id")) & (id_text != ""), id_text)
+        *[_type(F.col(f"_{slot}")).alias(f"_{slot}_t") for slot in _SLOTS],
+        *[text_value(F.col(f"_{slot}")).alias(f"_{slot}_s") for slot in _SLOTS],
+        *[(~_present(F.col(f"_{slot}"))).alias(f"_{slot}_gone") for slot in _SLOTS],
+    )
+
+    def c(name: str) -> Column:
+        return F.col(name)
+
+    id_falsy = (
+        c("_id_gone")
+        | (_is_number_type(c("_id_t")) & (c("_id_s").try_cast("double") == 0))
+        | ((c("_id_t") == "BOOLEAN") & (c("_id_s") == "false"))
+        | (c("_id_s") == "")
+    )
+    staged = staged.select(
+        "*",
+        _number(c("_price_t"), c("_price_s"), c("_price")).alias("_p"),
+        _number(c("_qty_t"), c("_qty_s"), c("_qty")).alias("_q"),
+        _integer(c("_time_t"), c("_time_s"), c("_time")).alias("_tm"),
+        F.when(shape == 1, F.when(~id_falsy, c("_id_s")))
+        .when(~c("_id_gone") & (c("_id_s") != ""), c("_id_s"))
         .alias("_tid"),
-        (
-            _present(F.col("_sym")) & _present(F.col("_price")) & _present(F.col("_qty")) & _present(F.col("_time"))
-        ).alias("_complete"),
     )
-    reason = (
+    missing = c("_sym_gone") | c("_sym_s").isNull() | c("_price_gone") | c("_qty_gone") | c("_time_gone")
+    staged = staged.withColumn(
+        "reason",
         F.when(shape.isNull(), F.lit("not_json"))
-        .when(~F.col("_complete") | F.col("_symbol").isNull(), F.lit("missing_field"))
-        .when(F.col("_p").isNull() | F.col("_q").isNull() | F.col("_t").isNull(), F.lit("bad_number"))
+        .when(missing, F.lit("missing_field"))
+        .when(c("_p").isNull() | c("_q").isNull() | c("_tm").isNull(), F.lit("bad_number")),
     )
-    staged = staged.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
+    ok = c("reason").isNull()
     out = staged.select(
-        "*",
+        *df.columns,
         shape.alias("shape"),
-        F.when(ok, F.col("_symbol")).alias("symbol"),
-        F.when(ok, F.col("_p")).alias("price"),
-        F.when(ok, F.col("_q")).alias("quantity"),
-        F.when(ok, F.col("_t")).alias("trade_time"),
-        F.when(ok, F.col("_tid")).alias("trade_id"),
+        F.when(ok, c("_sym_s")).alias("symbol"),
+        F.when(ok, c("_p")).alias("price"),
+        F.when(ok, c("_q")).alias("quantity"),
+        F.when(ok, c("_tm")).alias("trade_time"),
+        F.when(ok, c("_tid")).alias("trade_id"),
+        "reason",
     )
-    internal = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*internal)
+    return out
 
 
 def parse_exchange_messages(df: DataFrame, payload: str = "payload", time_as_text: bool = True) -> DataFrame:
@@ -188,7 +195,7 @@ def parse_exchange_messages(df: DataFrame, payload: str = "payload", time_as_tex
         & F.col("_symbol").isNotNull() & F.col("_price").isNotNull()
         & F.col("_quantity").isNotNull() & F.col("_trade_time").isNotNull()
     )
-    out = staged.filter(ok).select(
+    out = keep_rows(staged, ok).select(
         *df.columns,
         F.col("_symbol").alias("symbol"),
         F.col("_price").alias("price"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.functions.columns import keep_rows
 from tapelake.functions.payloads import base64_reason, parse_exchange_messages, parse_payloads
 
 TTL_SECONDS = 86_400
@@ -57,7 +58,7 @@ def to_speed_items(parsed: DataFrame, updated_at=None) -> DataFrame:
     ``updated_at`` defaults to the processing time of the batch.
     """
     write_time = updated_at if updated_at is not None else F.current_timestamp()
-    return parsed.filter(F.col("reason").isNull()).select(
+    return keep_rows(parsed, F.col("reason").isNull()).select(
         "symbol",
         F.col("trade_time").alias("timestamp"),
         "price",
@@ -72,13 +73,13 @@ def to_speed_items(parsed: DataFrame, updated_at=None) -> DataFrame:
 
 def rejects(parsed: DataFrame, payload: str = "payload") -> DataFrame:
     """Messages that could not become a trade, with the payload unchanged and the reason."""
-    return parsed.filter(F.col("reason").isNotNull()).select("seq", payload, "reason")
+    return keep_rows(parsed, F.col("reason").isNotNull()).select("seq", payload, "reason")
 
 
 def reject_reason_counts(parsed: DataFrame) -> DataFrame:
     """Rejected messages per reason, with how many distinct ``seq`` among them."""
     return (
-        parsed.filter(F.col("reason").isNotNull())
+        keep_rows(parsed, F.col("reason").isNotNull())
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("messages"), F.count_distinct("seq").alias("distinct_seq"))
     )

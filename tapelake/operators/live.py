@@ -14,14 +14,16 @@ from tapelake.schemas import SPEED_ITEM_COLUMNS
 DEFAULT_RECENT = 50
 
 
-def upsert_latest(items: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """One item per key (default ``symbol, timestamp``): largest ``seq``, then latest ``updated_at``.
+def upsert_latest(items: DataFrame, keys: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
+    """One item per key (default ``symbol, timestamp``), the latest write winning.
 
-    Shuffles once on the full key, so a hot symbol is spread over many tasks.
-    Idempotent: applying it again changes nothing.
+    Writes are ordered by ``order`` (default ``seq`` then ``updated_at``), the
+    largest winning.  Shuffles once on the full key, so a hot symbol is spread
+    over many tasks.  Idempotent: applying it again changes nothing.
     """
     keys = keys or ["symbol", "timestamp"]
-    w = Window.partitionBy(*keys).orderBy(F.col("seq").desc(), F.col("updated_at").desc())
+    order = order or ["seq", "updated_at"]
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return items.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
@@ -135,12 +137,13 @@ def item_hours(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: i
     key = ["symbol", "timestamp"]
     rank_key = F.struct("seq", "updated_at")
     by_write = Window.partitionBy(*key).orderBy("updated_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    step = F.lit(step_seconds)
-    write_sec = F.unix_micros("updated_at")
+    step = F.lit(step_seconds).cast("bigint")
+    start = F.lit(start_epoch).cast("bigint")
+    write_micros = F.unix_micros("updated_at")
     # first grid point at or after the write (grid points are start + i * step)
     first_point = F.greatest(
-        F.lit(start_epoch),
-        F.lit(start_epoch) + F.ceil((write_sec - F.lit(start_epoch) * F.lit(1_000_000)) / (step * F.lit(1_000_000))) * step,
+        start,
+        start + F.ceil((write_micros - start * F.lit(1_000_000)) / (step * F.lit(1_000_000))) * step,
     )
     holders = (
         log.withColumn("_best", F.max(rank_key).over(by_write))
@@ -150,14 +153,14 @@ def item_hours(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: i
     # Among holders, the next one (in write order) that beats this one ends its span.
     next_w = Window.partitionBy(*key).orderBy("updated_at", "seq")
     holders = holders.withColumn("_until", F.lead("_from").over(next_w))
-    last_live = F.floor((F.col("ttl") - F.lit(1) - F.lit(start_epoch)) / step) * step + F.lit(start_epoch)
+    last_live = F.floor((F.col("ttl") - F.lit(1) - start) / step) * step + start
     upper = F.least(
-        F.coalesce(F.col("_until") - step, F.lit(end_epoch)),
+        F.coalesce(F.col("_until") - step, F.lit(end_epoch).cast("bigint")),
         last_live,
-        F.lit(end_epoch),
+        F.lit(end_epoch).cast("bigint"),
     ).cast("bigint")
     spans = holders.withColumn("_to", upper).filter(F.col("_from") <= F.col("_to"))
     return spans.select(
         *SPEED_ITEM_COLUMNS,
-        F.explode(F.sequence(F.col("_from"), F.col("_to"), step.cast("bigint"))).alias("_as_of"),
+        F.explode(F.sequence(F.col("_from"), F.col("_to"), step)).alias("_as_of"),
     ).select(*SPEED_ITEM_COLUMNS, F.timestamp_seconds("_as_of").alias("as_of"))
