@@ -7,6 +7,10 @@ from tapelake.plans import ingest_jobs as I
 from tapelake.plans import live_jobs as L
 from tapelake.plans import probe_jobs as R
 from tapelake.plans import serving_jobs as S
+from tapelake.streaming import monitor as M
+from tapelake.streaming import recent as RC
+from tapelake.streaming import rolling as RO
+from tapelake.streaming import speed as SP
 
 JOBS = {
     # historical trades
@@ -64,4 +68,10 @@ JOBS = {
     "latency_summary": R.latency_summary_job,
     "latency_percentiles": R.latency_percentiles_job,
     "benchmark_report_job": R.benchmark_report_job,
+    # streaming
+    "speed_ingest_stream": SP.speed_ingest_stream_job,
+    "ingest_counts_stream": SP.ingest_counts_stream_job,
+    "recent_trades_stream": RC.recent_trades_stream_job,
+    "rolling_trade_metrics_append": RO.rolling_trade_metrics_append_job,
+    "monitor_stream": M.monitor_stream_job,
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,13 +15,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_views(views: dict[str, DataFrame], root: str, partition_by: str = "symbol") -> dict[str, str]:
-    """Write each view to ``<root>/<name>`` partitioned by ``partition_by``, replacing old output."""
-    paths = {}
-    for name, df in views.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_parquet(df, path, [partition_by] if partition_by in df.columns else None)
-        paths[name] = path
+def write_views(views: dict[str, DataFrame], root: str, partition_by: str = "symbol", parallel: int = 8) -> dict[str, str]:
+    """Write each view to ``<root>/<name>`` partitioned by ``partition_by``, replacing old output.
+
+    The views are independent jobs, so they are submitted from ``parallel``
+    driver threads and the scheduler runs them side by side.
+    """
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in views}
+
+    def write(name: str) -> None:
+        df = views[name]
+        write_parquet(df, paths[name], [partition_by] if partition_by in df.columns else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(views)))) as pool:
+        for f in [pool.submit(write, name) for name in views]:
+            f.result()
     return paths
 
 
