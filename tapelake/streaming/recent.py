@@ -59,6 +59,7 @@ class RecentState:
         self.expire = expire
         self.on_state = on_state
         self._written: list[str] = []
+        self._clock = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -67,8 +68,14 @@ class RecentState:
         merged = merge_recent(state, batch, self.n)
         clock = None
         if self.expire:
-            # One scalar per batch: the latest write time, used as "now" for expiry.
-            clock = merged.agg(F.max("updated_at")).first()[0]
+            # One scalar per batch: the latest write time seen, used as "now" for expiry.
+            seen = batch.agg(F.max("updated_at")).first()[0]
+            if state is not None:
+                before = state.agg(F.max("updated_at")).first()[0]
+                seen = max([t for t in (seen, before) if t is not None], default=None)
+            if seen is not None and (self._clock is None or seen > self._clock):
+                self._clock = seen
+            clock = self._clock
             if clock is not None:
                 merged = expire_items(merged, int(clock.timestamp()))
         path = _version_path(self.state_dir, batch_id)
