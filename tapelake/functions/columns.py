@@ -93,3 +93,15 @@ def keep_rows(df, cond: Column):
     condition where it is computed.
     """
     return df.select("*", F.explode(F.when(cond, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
+
+
+def broadcast_if_small(df, max_rows: int = 1_000_000):
+    """Persist a derived table and hint a broadcast join only if it has at most ``max_rows`` rows.
+
+    The count is one small job on an already aggregated table; above the bound
+    the table is joined by shuffle as usual.
+    """
+    from pyspark import StorageLevel
+
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(df) if df.count() <= max_rows else df

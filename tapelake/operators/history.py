@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.columns import symbol_from_file, utc_date, utc_hour, utc_month, whole_seconds
+from tapelake.operators.topn import top_n_per_group
 
 # ts * 10^20 + (trade_id + 2^63 + 1), with a NULL id as 0, orders rows by
 # event time and then trade id (NULL first) inside one decimal(38,0).  A
@@ -75,12 +76,18 @@ def monthly_stats(trades: DataFrame) -> DataFrame:
     id first); ``volume`` is base quantity; ``vwap`` is total value over total
     quantity, NULL when that quantity is 0 or NULL.
     """
-    key = _order_key("trade_time", "trade_id")
-    return trades.groupBy("symbol", "trade_month").agg(
-        F.min_by("price", key).alias("open"),
+    # Group on the month's first day (an int-backed date) and format it after
+    # the aggregate: hashing a date is cheaper than hashing a string per row.
+    keyed = trades.select(
+        "symbol", "price", "quantity", "trade_value",
+        F.trunc(utc_date("trade_time"), "MM").alias("_month"),
+        _order_key("trade_time", "trade_id").alias("_order"),
+    )
+    stats = keyed.groupBy("symbol", "_month").agg(
+        F.min_by("price", "_order").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", key).alias("close"),
+        F.max_by("price", "_order").alias("close"),
         F.sum("quantity").alias("volume"),
         F.try_divide(F.sum("trade_value"), F.sum("quantity")).alias("vwap"),
         F.count(F.lit(1)).alias("trades"),
@@ -91,6 +98,7 @@ def monthly_stats(trades: DataFrame) -> DataFrame:
         F.var_samp("price").alias("price_variance"),
         F.stddev_samp("trade_value").alias("value_stddev"),
     )
+    return stats.select("symbol", F.date_format("_month", "yyyy-MM").alias("trade_month"), *stats.columns[2:])
 
 
 def monthly_vwap(trades: DataFrame) -> DataFrame:
@@ -170,13 +178,20 @@ def top_hourly_volume(trades: DataFrame, k: int = 10) -> DataFrame:
 def top_trades(trades: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest trades by value per symbol across all months; ties never share a rank.
 
-    Filtering ``row_number`` on a literal lets Spark insert a group limit on
-    both sides of the shuffle, so a hot symbol sends only ``n`` rows per task.
+    Ties on value are broken by trade id (NULL first).  The candidates are cut
+    down by hash aggregation first (see :mod:`tapelake.operators.topn`), so
+    neither the whole input nor a hot symbol is ever sorted.
     """
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_value").desc_nulls_last(), F.col("trade_id").asc_nulls_first())
+    rows = trades.select("symbol", "trade_id", "price", "quantity", "trade_value", "trade_time")
     return (
-        trades.withColumn("rank", F.row_number().over(w))
-        .filter(F.col("rank") <= n)
+        top_n_per_group(
+            rows,
+            ["symbol"],
+            "trade_value",
+            [F.col("trade_id").asc_nulls_first()],
+            n,
+            hash_cols=["trade_id", "trade_time", "price", "quantity"],
+        )
         .select(
             "symbol",
             "rank",
@@ -199,3 +214,99 @@ def watchlist_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     return trades.join(watchlist.select("symbol"), "symbol", "left_semi").select(
         "symbol", "trade_id", "ts", "price", "quantity", "trade_value"
     )
+
+
+# ---------------------------------------------------------------------------
+# One pass for many views: an hourly rollup and views derived from it.
+# ---------------------------------------------------------------------------
+
+
+def hourly_rollup(trades: DataFrame) -> DataFrame:
+    """Per (symbol, hour): the partial statistics every batch view can be merged from.
+
+    Counts, sums, extremes, open/close with their order keys, and for price
+    and value the mean and the sum of squared deviations (``m2``), which merge
+    exactly across hours.  The input is aggregated once, with partial
+    aggregation before the shuffle; everything after runs on this table,
+    whose size is symbols x hours.
+    """
+    keyed = trades.select(
+        "symbol", "hour", "price", "quantity", "trade_value",
+        _order_key("trade_time", "trade_id").alias("_order"),
+    )
+    return keyed.groupBy("symbol", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("_order").alias("open_key"),
+        F.min_by("price", "_order").alias("open"),
+        F.max("_order").alias("close_key"),
+        F.max_by("price", "_order").alias("close"),
+        F.count("price").alias("p_n"),
+        F.sum("price").alias("p_sum"),
+        F.min("price").alias("p_min"),
+        F.max("price").alias("p_max"),
+        (F.var_pop("price") * F.count("price")).alias("p_m2"),
+        F.sum("quantity").alias("q_sum"),
+        F.count("trade_value").alias("v_n"),
+        F.sum("trade_value").alias("v_sum"),
+        F.max("trade_value").alias("v_max"),
+        (F.var_pop("trade_value") * F.count("trade_value")).alias("v_m2"),
+    )
+
+
+def _merged_m2(prefix: str, group: list[str]):
+    """Sum of squared deviations of a group from per-part (count, sum, m2): sum(m2_i + n_i * (mean_i - mean)^2)."""
+    n, s, m2 = F.col(f"{prefix}_n"), F.col(f"{prefix}_sum"), F.col(f"{prefix}_m2")
+    w = Window.partitionBy(*group)
+    mean = F.sum(s).over(w) / F.sum(n).over(w)
+    part_mean = s / n
+    return F.when(n > 0, F.coalesce(m2, F.lit(0.0)) + n * (part_mean - mean) * (part_mean - mean))
+
+
+def monthly_from_hourly(hourly: DataFrame) -> DataFrame:
+    """The columns of :func:`monthly_stats`, merged from :func:`hourly_rollup`."""
+    h = hourly.withColumn("trade_month", F.date_format("hour", "yyyy-MM"))
+    group = ["symbol", "trade_month"]
+    h = h.withColumn("_pd", _merged_m2("p", group)).withColumn("_vd", _merged_m2("v", group))
+
+    def sample_var(dev: str, count: str):
+        return F.when(F.sum(count) >= 2, F.sum(dev) / (F.sum(count) - 1))
+
+    stats = h.groupBy(*group).agg(
+        F.min_by("open", "open_key").alias("open"),
+        F.max("p_max").alias("high"),
+        F.min("p_min").alias("low"),
+        F.max_by("close", "close_key").alias("close"),
+        F.sum("q_sum").alias("volume"),
+        F.try_divide(F.sum("v_sum"), F.sum("q_sum")).alias("vwap"),
+        F.sum("n").alias("trades"),
+        F.sum("v_sum").alias("total_value"),
+        F.try_divide(F.sum("v_sum"), F.sum("v_n")).alias("mean_value"),
+        F.max("v_max").alias("largest"),
+        sample_var("_pd", "p_n").alias("price_variance"),
+        sample_var("_vd", "v_n").alias("_value_variance"),
+    )
+    return stats.select(
+        *group, "open", "high", "low", "close", "volume", "vwap", "trades", "total_value", "mean_value", "largest",
+        F.sqrt("price_variance").alias("price_stddev"), "price_variance",
+        F.sqrt("_value_variance").alias("value_stddev"),
+    )
+
+
+def summary_from_hourly(hourly: DataFrame) -> DataFrame:
+    """The columns of :func:`symbol_summary`, merged from :func:`hourly_rollup`."""
+    return hourly.groupBy("symbol").agg(
+        F.sum("n").alias("total_trades"),
+        F.try_divide(F.sum("p_sum"), F.sum("p_n")).alias("average_price"),
+        F.min("p_min").alias("minimum_price"),
+        F.max("p_max").alias("maximum_price"),
+        F.sum("q_sum").alias("total_quantity"),
+        F.sum("v_sum").alias("total_trade_value"),
+    )
+
+
+def top_hours_from_hourly(hourly: DataFrame, k: int = 10) -> DataFrame:
+    """The columns of :func:`top_hourly_volume` from :func:`hourly_rollup`."""
+    h = hourly.select("symbol", "hour", F.col("v_sum").alias("hourly_volume_usd"), F.col("n").alias("hourly_trade_count"))
+    order = [F.col("hourly_volume_usd").desc_nulls_last(), F.col("symbol").asc_nulls_last(), F.col("hour").asc_nulls_last()]
+    top = h.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *h.columns)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,35 +112,51 @@ def batch_views(trades_df: DataFrame) -> dict[str, DataFrame]:
 def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Enrich trade rows, write the seven views partitioned by symbol and count what was written.
 
-    The monthly statistics are computed once, written to a staging dataset
-    and read back for the four monthly views, so the trade rows are shuffled
-    once for all of them; the input is only scanned again for the per-symbol,
-    top-trade and hourly views, which group differently.
+    The trade rows are aggregated once into an hourly rollup, written to
+    ``<out_dir>/_hourly`` (which also cuts the lineage); the per-symbol
+    summary, the four monthly views and the busiest hours are merged from
+    it.  Only the top trades read the rows again (twice, see
+    :mod:`tapelake.operators.topn`); that branch runs as concurrent jobs
+    beside the rollup branch.
     """
     enriched = H.enrich_trades(rows)
-    monthly_path = f"{out_dir}/_monthly_stats"
-    write_parquet(H.monthly_stats(enriched), monthly_path)
-    monthly = spark.read.parquet(monthly_path)
-    views = {
-        "summary": H.symbol_summary(enriched),
-        "vwap": monthly.select("symbol", "trade_month", "vwap"),
-        "volatility": monthly.select(
-            "symbol", "trade_month", "price_stddev", "price_variance",
-            F.col("mean_value").alias("avg_trade_value"), F.col("value_stddev").alias("trade_value_stddev"),
-        ),
-        "liquidity_metrics": monthly.select(
-            "symbol", "trade_month", F.col("trades").alias("number_of_trades"),
-            F.col("total_value").alias("total_trade_value"), F.col("mean_value").alias("average_trade_value"),
-            F.col("largest").alias("largest_trade_value"),
-        ),
-        "monthly_ohlcv": monthly.filter(F.col("trade_month").isNotNull()).select(
-            "symbol", "trade_month", "open", "high", "low", "close", "volume"
-        ),
-        "top_trades": H.top_trades(enriched, 10),
-        "top_hourly_volume": H.top_hourly_volume(enriched, 10),
-    }
-    paths = write_views(views, out_dir)
-    return count_written(spark, paths)
+
+    def rollup_branch() -> dict[str, str]:
+        hourly_path = f"{out_dir}/_hourly"
+        write_parquet(H.hourly_rollup(enriched), hourly_path)
+        hourly = spark.read.parquet(hourly_path)
+        monthly_path = f"{out_dir}/_monthly"
+        write_parquet(H.monthly_from_hourly(hourly), monthly_path)
+        monthly = spark.read.parquet(monthly_path)
+        return write_views(
+            {
+                "summary": H.summary_from_hourly(hourly),
+                "vwap": monthly.select("symbol", "trade_month", "vwap"),
+                "volatility": monthly.select(
+                    "symbol", "trade_month", "price_stddev", "price_variance",
+                    F.col("mean_value").alias("avg_trade_value"), F.col("value_stddev").alias("trade_value_stddev"),
+                ),
+                "liquidity_metrics": monthly.select(
+                    "symbol", "trade_month", F.col("trades").alias("number_of_trades"),
+                    F.col("total_value").alias("total_trade_value"), F.col("mean_value").alias("average_trade_value"),
+                    F.col("largest").alias("largest_trade_value"),
+                ),
+                "monthly_ohlcv": monthly.filter(F.col("trade_month").isNotNull()).select(
+                    "symbol", "trade_month", "open", "high", "low", "close", "volume"
+                ),
+                "top_hourly_volume": H.top_hours_from_hourly(hourly, 10),
+            },
+            out_dir,
+        )
+
+    def top_branch() -> dict[str, str]:
+        return write_views({"top_trades": H.top_trades(enriched, 10)}, out_dir)
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        branches = [pool.submit(rollup_branch), pool.submit(top_branch)]
+        paths = {name: path for f in branches for name, path in f.result().items()}
+    order = ["summary", "vwap", "volatility", "liquidity_metrics", "monthly_ohlcv", "top_trades", "top_hourly_volume"]
+    return count_written(spark, {name: paths[name] for name in order})
 
 
 def batch_views_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -138,3 +138,26 @@ def test_csv_source_and_batch_views(spark):
     again = {r["view"]: r["rows"] for r in batch_views_from_csv(spark, root, out).collect()}
     assert again == counts  # a rerun replaces its output
     assert {"symbol=AAAUSD", "symbol=BBBUSD"} <= set(os.listdir(os.path.join(out, "summary")))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batch_views_equal_direct_operators(spark, scale):
+    from support import assert_same_rows, data_dir
+    from tapelake.plans.history_jobs import run_batch_views
+    from tapelake.sources.trade_files import read_trade_tape
+
+    root = data_dir(scale)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {scale} tables")
+    rows = read_trade_tape(spark, root)
+    out = tempfile.mkdtemp(prefix="views-")
+    run_batch_views(spark, rows, out).collect()
+    t = H.enrich_trades(rows)
+    direct = {
+        "summary": H.symbol_summary(t), "vwap": H.monthly_vwap(t), "volatility": H.monthly_volatility(t),
+        "liquidity_metrics": H.monthly_liquidity(t), "monthly_ohlcv": H.monthly_ohlcv(t),
+        "top_trades": H.top_trades(t, 10), "top_hourly_volume": H.top_hourly_volume(t, 10),
+    }
+    for name, want in direct.items():
+        got = spark.read.parquet(os.path.join(out, name)).select(*want.columns)
+        assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), rel=1e-6)
