@@ -264,7 +264,7 @@ def _merged_m2(prefix: str, group: list[str]):
 
 def monthly_from_hourly(hourly: DataFrame) -> DataFrame:
     """The columns of :func:`monthly_stats`, merged from :func:`hourly_rollup`."""
-    h = hourly.withColumn("trade_month", F.date_format("hour", "yyyy-MM"))
+    h = hourly.withColumn("trade_month", utc_month(F.unix_micros("hour")))
     group = ["symbol", "trade_month"]
     h = h.withColumn("_pd", _merged_m2("p", group)).withColumn("_vd", _merged_m2("v", group))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,10 +126,10 @@ def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataF
         hourly_path = f"{out_dir}/_hourly"
         write_parquet(H.hourly_rollup(enriched), hourly_path)
         hourly = spark.read.parquet(hourly_path)
-        monthly_path = f"{out_dir}/_monthly"
-        write_parquet(H.monthly_from_hourly(hourly), monthly_path)
-        monthly = spark.read.parquet(monthly_path)
-        return write_views(
+        # symbols x months rows, recomputed from the written rollup if a block is lost
+        monthly = H.monthly_from_hourly(hourly).persist(StorageLevel.MEMORY_AND_DISK)
+        monthly.count()
+        paths = write_views(
             {
                 "summary": H.summary_from_hourly(hourly),
                 "vwap": monthly.select("symbol", "trade_month", "vwap"),
@@ -148,6 +149,8 @@ def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataF
             },
             out_dir,
         )
+        monthly.unpersist()
+        return paths
 
     def top_branch() -> dict[str, str]:
         return write_views({"top_trades": H.top_trades(enriched, 10)}, out_dir)

@@ -18,14 +18,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def write_views(views: dict[str, DataFrame], root: str, partition_by: str = "symbol", parallel: int = 8) -> dict[str, str]:
     """Write each view to ``<root>/<name>`` partitioned by ``partition_by``, replacing old output.
 
-    The views are independent jobs, so they are submitted from ``parallel``
-    driver threads and the scheduler runs them side by side.
+    Views are aggregates, sized by symbols and months rather than by trades,
+    so each is first clustered on the partition column: every symbol folder
+    then gets one file instead of one per upstream task.  The views are
+    independent jobs, submitted from ``parallel`` driver threads so the
+    scheduler runs them side by side.
     """
     paths = {name: f"{root.rstrip('/')}/{name}" for name in views}
 
     def write(name: str) -> None:
         df = views[name]
-        write_parquet(df, paths[name], [partition_by] if partition_by in df.columns else None)
+        if partition_by in df.columns:
+            write_parquet(df.repartition(partition_by), paths[name], [partition_by])
+        else:
+            write_parquet(df, paths[name])
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(views)))) as pool:
         for f in [pool.submit(write, name) for name in views]:
