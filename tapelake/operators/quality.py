@@ -5,34 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import month_from_file, symbol_from_file, utc_month
+from tapelake.functions.columns import broadcast_if_small, month_from_file, symbol_from_file, utc_month
 from tapelake.schemas import TRADE_COLUMNS
 
 REQUIRED_TRADE_CELLS = ["trade_id", "price", "quantity", "trade_time"]
 
 
-def validate_trade_files(rows: DataFrame) -> DataFrame:
+def _row_hash(cols: list[str], doubles: set[str]):
+    """A hash of whole rows that is equal for rows that group together (NULLs equal, -0.0 = 0.0)."""
+    return F.xxhash64(*[(F.col(c) + F.lit(0.0)) if c in doubles else F.col(c) for c in cols])
+
+
+def validate_trade_files(rows: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Per file: rows, NULL cells, zero quantities, repeated lines and trades outside the file's month.
 
-    Rows are first grouped on all their columns (NULLs equal), which counts
-    repeats exactly and collapses them before the per-file totals; the second
-    aggregate only sees distinct rows with their multiplicity.
+    Cell counts are one aggregate per file.  Repeated lines are found without
+    shuffling every full row: a narrow aggregate on a hash of the whole row
+    picks the candidates (hash seen twice or more), and only those rows are
+    grouped on all their columns, which keeps the count exact.
     """
-    distinct_rows = rows.groupBy("file_name", *TRADE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-
-    def n_if(cond):
-        return F.sum(F.when(cond, F.col("n")).otherwise(F.lit(0)))
+    def count_if(cond):
+        return F.count_if(cond)
 
     row_month = utc_month("trade_time")
-    return distinct_rows.groupBy("file_name").agg(
-        F.sum("n").alias("rows"),
-        n_if(F.col("trade_id").isNull()).alias("null_trade_id"),
-        n_if(F.col("price").isNull()).alias("null_price"),
-        n_if(F.col("quantity").isNull()).alias("null_quantity"),
-        n_if(F.col("trade_time").isNull()).alias("null_time"),
-        n_if(F.col("quantity") == 0).alias("zero_quantity"),
-        F.sum(F.col("n") - 1).alias("repeated_rows"),
-        n_if(F.col("trade_time").isNotNull() & ~row_month.eqNullSafe(month_from_file("file_name"))).alias("outside_month"),
+    cells = rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(F.col("trade_id").isNull()).alias("null_trade_id"),
+        count_if(F.col("price").isNull()).alias("null_price"),
+        count_if(F.col("quantity").isNull()).alias("null_quantity"),
+        count_if(F.col("trade_time").isNull()).alias("null_time"),
+        count_if(F.col("quantity") == 0).alias("zero_quantity"),
+        count_if(F.col("trade_time").isNotNull() & ~row_month.eqNullSafe(month_from_file("file_name"))).alias("outside_month"),
+    )
+    cols = ["file_name", *TRADE_COLUMNS]
+    hashed = rows.withColumn("_h", _row_hash(cols, {"price", "quantity", "quote_quantity"}))
+    seen_twice = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(broadcast_if_small(seen_twice, max_broadcast_rows), "_h", "left_semi")
+    repeats = (
+        candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("file_name").agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
+    )
+    return cells.join(repeats, "file_name", "left").select(
+        "file_name", "rows", "null_trade_id", "null_price", "null_quantity", "null_time", "zero_quantity",
+        F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"), "outside_month",
     )
 
 
@@ -49,18 +64,21 @@ def split_quarantine(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", quarantine_reason())
 
 
-def duplicate_trades(rows: DataFrame) -> DataFrame:
+def duplicate_trades(rows: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """(symbol, trade_id) pairs seen in two or more rows, with copies, files and whether copies differ.
 
-    Two hash aggregates: per (symbol, trade_id, file) and then per
-    (symbol, trade_id).  Equality of the copies is decided per column from
+    A narrow aggregate finds the repeated ids; their rows then go through two
+    hash aggregates: per (symbol, trade_id, file) and per (symbol, trade_id).  Equality of the copies is decided per column from
     non-NULL counts and min/max, which is exact with NULL equal to NULL and
     keeps every buffer primitive.
     """
     compared = ["price", "quantity", "quote_quantity", "trade_time", "is_buyer_maker", "is_best_match"]
+    tagged = rows.filter(F.col("trade_id").isNotNull()).withColumn("symbol", symbol_from_file("file_name"))
+    # Narrow pass: which (symbol, trade_id) occur twice or more.  Only their
+    # rows reach the wide aggregate below.
+    repeated = tagged.groupBy("symbol", "trade_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
     per_file = (
-        rows.filter(F.col("trade_id").isNotNull())
-        .withColumn("symbol", symbol_from_file("file_name"))
+        tagged.join(broadcast_if_small(repeated, max_broadcast_rows), ["symbol", "trade_id"], "left_semi")
         .groupBy("symbol", "trade_id", "file_name")
         .agg(
             F.count(F.lit(1)).alias("n"),

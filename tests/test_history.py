@@ -161,3 +161,19 @@ def test_batch_views_equal_direct_operators(spark, scale):
     for name, want in direct.items():
         got = spark.read.parquet(os.path.join(out, name)).select(*want.columns)
         assert_same_rows(got.columns, got.collect(), want.columns, want.collect(), rel=1e-6)
+
+
+def test_repeated_lines_with_odd_values(spark):
+    nan = float("nan")
+    rows = _rows(spark, {"R-trades-2026-06.csv": [
+        (1, 5.0, 0.0, None, 1780272000000000, True, None),
+        (1, 5.0, -0.0, None, 1780272000000000, True, None),  # equal to the row above when grouped
+        (2, nan, 1.0, 1.0, 1780272000000000, False, True),
+        (2, nan, 1.0, 1.0, 1780272000000000, False, True),
+        (None, None, None, None, None, None, None),
+        (None, None, None, None, None, None, None),
+        (3, 1.0, 1.0, 1.0, 1780272000000000, True, True),
+    ]})
+    v = Q.validate_trade_files(rows).collect()[0]
+    direct = rows.groupBy(*rows.columns).count().agg(F.sum(F.col("count") - 1)).first()[0]
+    assert v["repeated_rows"] == direct == 3 and v["rows"] == 7
