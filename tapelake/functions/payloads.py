@@ -25,16 +25,6 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.columns import DIGITS_TEXT, NUMERIC_TEXT, col, is_finite, keep_rows
 
-_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_NUMBER_TYPES = _INTEGER_TYPES + ["FLOAT", "DOUBLE"]
-
-SHAPE_FIELDS = {
-    1: ("$.symbol", "$.price", "$.quantity", "$.trade_time", "$.trade_id"),
-    2: ("$.data.s", "$.data.p", "$.data.q", "$.data.T", "$.data.t"),
-    3: ("$.s", "$.p", "$.q", "$.T", "$.t"),
-}
-
-
 def _get(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
@@ -44,111 +34,134 @@ def _present(field: Column) -> Column:
     return field.isNotNull() & ~F.is_variant_null(field)
 
 
-def _type(field: Column) -> Column:
-    return F.schema_of_variant(field)
-
+def text_value(field: Column) -> Column:
+    """A scalar JSON value as text (strings without quotes)."""
+    return F.try_variant_get(field, "$", "string")
 
-def _is_number_type(t: Column) -> Column:
-    return t.isin(_NUMBER_TYPES) | t.startswith("DECIMAL")
 
+PARSED_FIELDS = ["shape", "symbol", "price", "quantity", "trade_time", "trade_id", "reason"]
 
-def _is_integer_type(t: Column) -> Column:
-    return t.isin(_INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
+# Shape 1 names its fields; shapes 2 and 3 use the exchange's one-letter keys
+# on the ``data`` member or on the message itself.
+_NAMED = ["symbol", "price", "quantity", "trade_time", "trade_id"]
+_LETTERS = ["s", "p", "q", "T", "t"]
+_SLOTS = ["sym", "price", "qty", "time", "id"]
 
 
-def number_value(field: Column) -> Column:
-    """A finite double from a JSON number or numeric string; NULL otherwise."""
-    return _number(_type(field), text_value(field), field)
+def _is_text(field: Column) -> Column:
+    """The JSON value is a string (its JSON form starts with a quote)."""
+    return F.to_json(field).startswith('"')
 
 
-def _number(t: Column, text: Column, field: Column) -> Column:
-    raw = F.when(_is_number_type(t), F.try_variant_get(field, "$", "double")).when(
-        (t == "STRING") & text.rlike(NUMERIC_TEXT), text.try_cast("double")
-    )
+def _number_from_text(text: Column) -> Column:
+    """A finite double from the text of a JSON number or of a numeric string."""
+    raw = F.when(text.rlike(NUMERIC_TEXT), text.try_cast("double"))
     return F.when(is_finite(raw), raw)
 
 
-def integer_value(field: Column, allow_text: bool = True) -> Column:
-    """A long from a JSON integer (or a digit string when ``allow_text``); NULL otherwise."""
-    return _integer(_type(field), text_value(field), field, allow_text)
+def _integer_from_text(text: Column, is_text: Column, allow_text: bool = True) -> Column:
+    """A long from a JSON integer, or from a digit string when ``allow_text``."""
+    number = ~is_text & text.rlike(r"^-?[0-9]+$")
+    if allow_text:
+        number = number | (is_text & text.rlike(DIGITS_TEXT))
+    return F.when(number, text.try_cast("bigint"))
 
 
-def _integer(t: Column, text: Column, field: Column, allow_text: bool = True) -> Column:
-    out = F.when(_is_integer_type(t), F.try_variant_get(field, "$", "bigint"))
-    if allow_text:
-        out = out.when((t == "STRING") & text.rlike(DIGITS_TEXT), text.try_cast("bigint"))
-    return out
+# Text that can only parse to a JSON object.
+_OBJECT_TEXT = r"^\s*\{"
 
 
-def text_value(field: Column) -> Column:
-    """A scalar JSON value as text (strings without quotes)."""
-    return F.try_variant_get(field, "$", "string")
+# Every top-level key any shape reads, in one struct read of the parsed
+# payload, all as text (an object or array reads as its JSON text).  Struct
+# fields match keys case-sensitively, so ``t`` and ``T`` stay apart; the cast
+# renames them because column resolution by name ignores case.
+_TOP = "struct<symbol:string, price:string, quantity:string, trade_time:string, trade_id:string, s:string, p:string, q:string, T:string, t:string>"
+_TOP_NAMED = "struct<symbol:string, price:string, quantity:string, trade_time:string, trade_id:string, s:string, p:string, q:string, time_T:string, id_t:string>"
+_INNER = "struct<s:string, p:string, q:string, T:string, t:string>"
+_INNER_NAMED = "struct<s:string, p:string, q:string, time_T:string, id_t:string>"
 
 
-PARSED_FIELDS = ["shape", "symbol", "price", "quantity", "trade_time", "trade_id", "reason"]
+def _has_key(payload: Column, v: Column, key: str) -> Column:
+    """Top-level ``key`` is present, JSON null included.
 
-# Shape 1 names its fields; shapes 2 and 3 use the exchange's one-letter keys
-# on the ``data`` member or on the message itself.
-_NAMED = ["symbol", "price", "quantity", "trade_time", "trade_id"]
-_LETTERS = ["s", "p", "q", "T", "t"]
-_SLOTS = ["sym", "price", "qty", "time", "id"]
+    Text without the quoted key and without any escape cannot hold it, so the
+    exact (and dearer) variant lookup only runs on the rest.
+    """
+    maybe = (F.instr(payload, f'"{key}"') > 0) | (F.instr(payload, "\\") > 0)
+    return F.when(maybe, _get(v, f"$.{key}").isNotNull()).otherwise(F.lit(False))
 
 
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``shape, symbol, price, quantity, trade_time, trade_id, reason`` parsed from ``payload``.
 
     Accepted payloads have ``reason`` NULL and the five trade fields filled;
-    rejected ones have ``reason`` set and those five NULL.  Each stage is its
-    own projection so a payload is parsed once and each field is read, typed
-    and converted once.
+    rejected ones have ``reason`` set and those five NULL.  The payload is
+    parsed once and read once into a struct of text fields for the keys any
+    shape uses (once more for ``data`` in the wrapped shape).  Numbers are
+    checked on that text, which covers JSON numbers and numeric strings
+    alike; a value's JSON type is only looked up where it changes the answer
+    (a time starting with '-', an id reading as zero or false).
     """
+    text_in = F.col(payload)
     v = F.col("_v")
-    staged = df.withColumn("_v", F.try_parse_json(F.col(payload)))
+    staged = df.withColumn("_v", F.when(text_in.rlike(_OBJECT_TEXT), F.try_parse_json(text_in)))
+    staged = staged.withColumn("_top", F.try_variant_get(v, "$", _TOP).cast(_TOP_NAMED))
+    top = F.col("_top")
     staged = staged.withColumn(
-        "_v", F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-    ).withColumn(
         "_shape",
         F.when(v.isNull(), F.lit(None).cast("int"))
-        .when(_get(v, "$.symbol").isNotNull(), F.lit(1))
-        .when(_get(v, "$.data").isNotNull(), F.lit(2))
+        .when(top["symbol"].isNotNull() | _has_key(text_in, v, "symbol"), F.lit(1))
+        .when(_has_key(text_in, v, "data"), F.lit(2))
         .otherwise(F.lit(3)),
     )
     shape = F.col("_shape")
-    staged = staged.withColumn("_o", F.when(shape == 2, _get(v, "$.data")).otherwise(v))
-    o = F.col("_o")
-    staged = staged.select(
-        "*",
-        *[
-            F.when(shape == 1, _get(v, f"$.{named}")).otherwise(_get(o, f"$.{letter}")).alias(f"_{slot}")
-            for named, letter, slot in zip(_NAMED, _LETTERS, _SLOTS)
-        ],
-    ).drop("_v", "_o")
+    staged = staged.withColumn("_in", F.when(shape == 2, F.try_variant_get(v, "$.data", _INNER).cast(_INNER_NAMED)))
+    inner = F.col("_in")
+
+    def pick(named: str, letter: str) -> Column:
+        return F.when(shape == 1, top[named]).when(shape == 2, inner[letter]).when(shape == 3, top[letter])
+
+    def field_path(named: str, letter: str) -> Column:
+        """The field itself, for the rare cases that need its JSON type."""
+        return (
+            F.when(shape == 1, _get(v, f"$.{named}"))
+            .when(shape == 2, _get(v, f"$.data.{letter}"))
+            .when(shape == 3, _get(v, f"$.{letter}"))
+        )
+
     staged = staged.select(
         "*",
-        *[_type(F.col(f"_{slot}")).alias(f"_{slot}_t") for slot in _SLOTS],
-        *[text_value(F.col(f"_{slot}")).alias(f"_{slot}_s") for slot in _SLOTS],
-        *[(~_present(F.col(f"_{slot}"))).alias(f"_{slot}_gone") for slot in _SLOTS],
-    )
+        pick("symbol", "s").alias("_sym_s"),
+        pick("price", "p").alias("_price_s"),
+        pick("quantity", "q").alias("_qty_s"),
+        pick("trade_time", "time_T").alias("_time_s"),
+        pick("trade_id", "id_t").alias("_id_s"),
+    ).drop("_top", "_in")
 
     def c(name: str) -> Column:
         return F.col(name)
 
+    time_text = c("_time_s")
+    id_text = c("_id_s")
+    # -5 is an integer, "-5" is not digits.
+    negative = time_text.rlike(r"^-[0-9]+$")
+    time_ok = time_text.rlike(DIGITS_TEXT) | F.when(negative, ~_is_text(field_path("trade_time", "T"))).otherwise(F.lit(False))
+    # Ids that read as zero or false are falsy unless they are JSON strings.
+    zero_like = (id_text.rlike(NUMERIC_TEXT) & (id_text.try_cast("double") == 0)) | (id_text == "false")
     id_falsy = (
-        c("_id_gone")
-        | (_is_number_type(c("_id_t")) & (c("_id_s").try_cast("double") == 0))
-        | ((c("_id_t") == "BOOLEAN") & (c("_id_s") == "false"))
-        | (c("_id_s") == "")
+        id_text.isNull()
+        | (id_text == "")
+        | id_text.isin("[]", "{}")
+        | F.when(zero_like, ~_is_text(field_path("trade_id", "t"))).otherwise(F.lit(False))
     )
     staged = staged.select(
         "*",
-        _number(c("_price_t"), c("_price_s"), c("_price")).alias("_p"),
-        _number(c("_qty_t"), c("_qty_s"), c("_qty")).alias("_q"),
-        _integer(c("_time_t"), c("_time_s"), c("_time")).alias("_tm"),
-        F.when(shape == 1, F.when(~id_falsy, c("_id_s")))
-        .when(~c("_id_gone") & (c("_id_s") != ""), c("_id_s"))
-        .alias("_tid"),
-    )
-    missing = c("_sym_gone") | c("_sym_s").isNull() | c("_price_gone") | c("_qty_gone") | c("_time_gone")
+        _number_from_text(c("_price_s")).alias("_p"),
+        _number_from_text(c("_qty_s")).alias("_q"),
+        F.when(time_ok, time_text.try_cast("bigint")).alias("_tm"),
+        F.when(shape == 1, F.when(~id_falsy, id_text)).when(id_text != "", id_text).alias("_tid"),
+    ).drop("_v")
+    missing = c("_sym_s").isNull() | c("_price_s").isNull() | c("_qty_s").isNull() | time_text.isNull()
     staged = staged.withColumn(
         "reason",
         F.when(shape.isNull(), F.lit("not_json"))
@@ -156,7 +169,7 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         .when(c("_p").isNull() | c("_q").isNull() | c("_tm").isNull(), F.lit("bad_number")),
     )
     ok = c("reason").isNull()
-    out = staged.select(
+    return staged.select(
         *df.columns,
         shape.alias("shape"),
         F.when(ok, c("_sym_s")).alias("symbol"),
@@ -166,7 +179,6 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         F.when(ok, c("_tid")).alias("trade_id"),
         "reason",
     )
-    return out
 
 
 def parse_exchange_messages(df: DataFrame, payload: str = "payload", time_as_text: bool = True) -> DataFrame:
@@ -177,32 +189,30 @@ def parse_exchange_messages(df: DataFrame, payload: str = "payload", time_as_tex
     Adds ``symbol, price, quantity, trade_time``; rows that do not fit are
     dropped.  With ``time_as_text`` false, ``T`` must be a JSON integer.
     """
-    staged = df.withColumn("_v", F.try_parse_json(F.col(payload)))
-    staged = staged.withColumn("_d", F.when(F.schema_of_variant("_v").startswith("OBJECT"), _get(F.col("_v"), "$.data")))
-    staged = staged.withColumn("_d", F.when(F.schema_of_variant("_d").startswith("OBJECT"), F.col("_d")))
+    text_in = F.col(payload)
+    staged = df.withColumn("_v", F.when(text_in.rlike(_OBJECT_TEXT), F.try_parse_json(text_in)))
+    staged = staged.withColumn("_d", _get(F.col("_v"), "$.data"))
     d = F.col("_d")
     staged = staged.select("*", *[_get(d, f"$.{k}").alias(f"_{k}") for k in ("s", "p", "q", "T")])
     staged = staged.select(
         "*",
         text_value(F.col("_s")).alias("_symbol"),
-        number_value(F.col("_p")).alias("_price"),
-        number_value(F.col("_q")).alias("_quantity"),
-        integer_value(F.col("_T"), allow_text=time_as_text).alias("_trade_time"),
+        _number_from_text(text_value(F.col("_p"))).alias("_price"),
+        _number_from_text(text_value(F.col("_q"))).alias("_quantity"),
+        _integer_from_text(text_value(F.col("_T")), _is_text(F.col("_T")), allow_text=time_as_text).alias("_trade_time"),
     )
     ok = (
-        d.isNotNull()
-        & _present(F.col("_s")) & _present(F.col("_p")) & _present(F.col("_q")) & _present(F.col("_T"))
+        _present(F.col("_s")) & _present(F.col("_p")) & _present(F.col("_q")) & _present(F.col("_T"))
         & F.col("_symbol").isNotNull() & F.col("_price").isNotNull()
         & F.col("_quantity").isNotNull() & F.col("_trade_time").isNotNull()
     )
-    out = keep_rows(staged, ok).select(
+    return keep_rows(staged, ok).select(
         *df.columns,
         F.col("_symbol").alias("symbol"),
         F.col("_price").alias("price"),
         F.col("_quantity").alias("quantity"),
         F.col("_trade_time").alias("trade_time"),
     )
-    return out
 
 
 def base64_reason(data: str | Column) -> Column:

@@ -121,6 +121,13 @@ HAND = [
     (17, '{"symbol":" a ","price":-1,"quantity":0,"trade_time":5,"trade_id":"x"}', (1, " a ", -1.0, 0.0, 5, "x", None)),
     (18, '{"data":5,"s":"A","p":1,"q":1,"T":1}', (2, None, None, None, None, None, "missing_field")),
     (19, '{"s":"A","p":1e400,"q":1,"T":1}', (3, None, None, None, None, None, "bad_number")),
+    (20, '{"s":"A","p":{"v":1},"q":1,"T":1}', (3, None, None, None, None, None, "bad_number")),
+    (21, '{"s":"A","p":[1],"q":true,"T":1}', (3, None, None, None, None, None, "bad_number")),
+    (22, '{"s":"A","p":1,"q":1,"T":-5,"t":null}', (3, "A", 1.0, 1.0, -5, None, None)),
+    (23, '{"s":"A","p":1,"q":1,"T":"-5"}', (3, None, None, None, None, None, "bad_number")),
+    (24, '{"symbol":"A","price":1,"quantity":1,"trade_time":2,"trade_id":"0"}', (1, "A", 1.0, 1.0, 2, "0", None)),
+    (25, '{"symbol":"A","price":1,"quantity":1,"trade_time":2,"trade_id":false}', (1, "A", 1.0, 1.0, 2, None, None)),
+    (26, '  {"s":"A","p":" 2.5 ","q":"1e2","T":3}', (3, "A", 2.5, 100.0, 3, None, None)),
 ]
 
 
@@ -152,16 +159,16 @@ def test_items_rejects_and_counts(spark):
     df = spark.createDataFrame([(s, p) for s, p, _ in HAND], "seq long, payload string")
     parsed = I.parse_trade_payloads(df)
     items = {r["seq"]: r for r in I.to_speed_items(parsed).collect()}
-    assert sorted(items) == [1, 2, 3, 4, 15, 17]
+    assert sorted(items) == [1, 2, 3, 4, 15, 17, 22, 24, 25, 26]
     assert items[1]["volume_usd"] == 200.0 and items[1]["ttl"] == 1780358400 and items[1]["trade_id"] is None
     assert items[2]["volume_usd"] == 203.0 and items[2]["ttl"] == 1780358401 and items[2]["trade_id"] == "7"
     assert items[3]["trade_id"] == "0" and items[4]["trade_id"] is None
     assert all(r["updated_at"] is not None for r in items.values())
     rej = I.rejects(parsed).collect()
-    assert len(rej) == len(HAND) - 6 and all(r["reason"] for r in rej)
+    assert len(rej) == len(HAND) - 10 and all(r["reason"] for r in rej)
     assert any(r["payload"] is None for r in rej)
     counts = {r["reason"]: (r["messages"], r["distinct_seq"]) for r in I.reject_reason_counts(parsed).collect()}
-    assert counts == {"not_json": (5, 5), "missing_field": (3, 3), "bad_number": (5, 5)}
+    assert counts == {"not_json": (5, 5), "missing_field": (3, 3), "bad_number": (8, 8)}
 
 
 def reference_decode(data):
