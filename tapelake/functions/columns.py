@@ -95,13 +95,22 @@ def keep_rows(df, cond: Column):
     return df.select("*", F.explode(F.when(cond, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
 
 
-def broadcast_if_small(df, max_rows: int = 1_000_000):
-    """Persist a derived table and hint a broadcast join only if it has at most ``max_rows`` rows.
-
-    The count is one small job on an already aggregated table; above the bound
-    the table is joined by shuffle as usual.
+def stage_small(df, max_broadcast_rows: int | None = None):
+    """Write a small derived table to a fresh folder under the shared checkpoint directory and read it back.
+
+    Used for tables bounded by a dimension (one row per group, at most N rows
+    per symbol) that later steps read more than once or join: the table is
+    computed once, the lineage is cut, lost executors cost nothing, and a
+    later run never sees a stale cached copy.  With ``max_broadcast_rows`` the
+    result carries a broadcast hint only if its row count (read from the
+    written files) is within the bound; above it, joins shuffle as usual.
     """
-    from pyspark import StorageLevel
-
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    from tapelake.session import fresh_dir
+
+    spark = df.sparkSession
+    path = fresh_dir(spark, "tapelake", "stage")
+    df.write.mode("overwrite").parquet(path)
+    staged = spark.read.parquet(path)
+    if max_broadcast_rows is not None and staged.count() <= max_broadcast_rows:
+        return F.broadcast(staged)
+    return staged

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import broadcast_if_small, month_from_file, symbol_from_file, utc_month
+from tapelake.functions.columns import month_from_file, stage_small, symbol_from_file, utc_month
 from tapelake.schemas import TRADE_COLUMNS
 
 REQUIRED_TRADE_CELLS = ["trade_id", "price", "quantity", "trade_time"]
@@ -40,7 +40,7 @@ def validate_trade_files(rows: DataFrame, max_broadcast_rows: int = 1_000_000) -
     cols = ["file_name", *TRADE_COLUMNS]
     hashed = rows.withColumn("_h", _row_hash(cols, {"price", "quantity", "quote_quantity"}))
     seen_twice = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(broadcast_if_small(seen_twice, max_broadcast_rows), "_h", "left_semi")
+    candidates = hashed.join(stage_small(seen_twice, max_broadcast_rows), "_h", "left_semi")
     repeats = (
         candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
         .groupBy("file_name").agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
@@ -78,7 +78,7 @@ def duplicate_trades(rows: DataFrame, max_broadcast_rows: int = 1_000_000) -> Da
     # rows reach the wide aggregate below.
     repeated = tagged.groupBy("symbol", "trade_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).drop("_n")
     per_file = (
-        tagged.join(broadcast_if_small(repeated, max_broadcast_rows), ["symbol", "trade_id"], "left_semi")
+        tagged.join(stage_small(repeated, max_broadcast_rows), ["symbol", "trade_id"], "left_semi")
         .groupBy("symbol", "trade_id", "file_name")
         .agg(
             F.count(F.lit(1)).alias("n"),

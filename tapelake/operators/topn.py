@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import broadcast_if_small
+from tapelake.functions.columns import stage_small
 
 DEFAULT_BUCKETS = 1024
 
@@ -42,7 +42,7 @@ def top_n_per_group(
     )
     nth = Window.partitionBy(*by).orderBy(F.col("_max").desc())
     floors = maxima.withColumn("_r", F.row_number().over(nth)).filter(F.col("_r") == n).select(*by, F.col("_max").alias("_floor"))
-    # One row per group: broadcast when the measured count is small, else a shuffle join.
-    candidates = df.join(broadcast_if_small(floors, max_broadcast_rows), by, "left").filter(F.col("_floor").isNull() | (F.col(primary) >= F.col("_floor")))
+    # One row per group, written once: broadcast when the measured count is small, else a shuffle join.
+    candidates = df.join(stage_small(floors, max_broadcast_rows), by, "left").filter(F.col("_floor").isNull() | (F.col(primary) >= F.col("_floor")))
     order = Window.partitionBy(*by).orderBy(F.col(primary).desc_nulls_last(), *tiebreak)
     return candidates.drop("_floor").withColumn(rank, F.row_number().over(order)).filter(F.col(rank) <= n)

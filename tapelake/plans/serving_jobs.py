@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapelake.functions.columns import stage_small
 from tapelake.operators import live as L
 from tapelake.operators import panels as P
 from tapelake.operators.baselines import batch_trends
@@ -70,7 +71,8 @@ def live_ticker_job(spark: SparkSession, root: str, as_of: int = DEFAULT_AS_OF)
 def panels(log: DataFrame, watchlist: DataFrame, pairs: DataFrame, baselines: DataFrame, as_of: int, n: int = L.DEFAULT_RECENT):
     """The four panels from one pass over the live store (recent items feed both means and latest)."""
     symbols = watchlist.select("symbol").unionByName(_pair_symbols(pairs))
-    recent = L.recent_items(watched_live_items(log, symbols, as_of), n)
+    # At most n rows per watched symbol, read by three panels: computed once.
+    recent = stage_small(L.recent_items(watched_live_items(log, symbols, as_of), n))
     means = recent.groupBy("symbol").agg((F.sum("volume_usd") / F.count(F.lit(1))).alias("mean_value"))
     latest = recent.filter(F.col("rank") == 1)
     health = P.liquidity_health(means, watchlist, baselines)
