@@ -95,6 +95,20 @@ def keep_rows(df, cond: Column):
     return df.select("*", F.explode(F.when(cond, F.array(F.lit(0)))).alias("_kept")).drop("_kept")
 
 
+def stage(df):
+    """Write a derived table to a fresh folder under the shared checkpoint directory and read it back.
+
+    For a table that later steps read more than once: it is computed once,
+    the lineage is cut, and lost executors cost nothing.
+    """
+    from tapelake.session import fresh_dir
+
+    spark = df.sparkSession
+    path = fresh_dir(spark, "tapelake", "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage_small(df, max_broadcast_rows: int | None = None):
     """Write a small derived table to a fresh folder under the shared checkpoint directory and read it back.
 
@@ -105,12 +119,7 @@ def stage_small(df, max_broadcast_rows: int | None = None):
     result carries a broadcast hint only if its row count (read from the
     written files) is within the bound; above it, joins shuffle as usual.
     """
-    from tapelake.session import fresh_dir
-
-    spark = df.sparkSession
-    path = fresh_dir(spark, "tapelake", "stage")
-    df.write.mode("overwrite").parquet(path)
-    staged = spark.read.parquet(path)
+    staged = stage(df)
     if max_broadcast_rows is not None and staged.count() <= max_broadcast_rows:
         return F.broadcast(staged)
     return staged

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapelake.operators.topn import top_n_per_group
 from tapelake.schemas import SPEED_ITEM_COLUMNS
 
 DEFAULT_RECENT = 50
@@ -120,19 +121,17 @@ def rolling_metrics(items: DataFrame, size: str = "5 minutes", slide: str = "1 m
     )
 
 
-def item_hours(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: int = 3600) -> DataFrame:
-    """For each as-of instant on a grid, the items the store held then.
+def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: int = 3600) -> DataFrame:
+    """For each write, the grid points (epoch seconds) at which the store held it.
 
     At as-of ``h`` the store holds, per (symbol, timestamp), the write with the
     largest (seq, updated_at) among writes with ``updated_at <= h``, if its
     ``ttl > h``.  Instead of re-running the upsert for every grid point, each
     write gets the span of grid points where it is the holder: from its first
     grid point at or after its write time until the next write that beats it,
-    capped by its expiry.  The span is then expanded to grid points, which is
-    bounded by the item lifetime over the step (about 25 rows per hourly
-    item), not by the size of the grid or of the data.
-
-    Returns the item columns plus ``as_of`` (timestamp).
+    capped by its expiry.  Window functions run per (symbol, timestamp), so a
+    hot symbol is spread over many tasks.  Returns the item columns plus
+    ``_from`` and ``_to``; only writes that hold at some grid point remain.
     """
     key = ["symbol", "timestamp"]
     rank_key = F.struct("seq", "updated_at")
@@ -160,7 +159,28 @@ def item_hours(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: i
         F.lit(end_epoch).cast("bigint"),
     ).cast("bigint")
     spans = holders.withColumn("_to", upper).filter(F.col("_from") <= F.col("_to"))
+    return spans.select(*SPEED_ITEM_COLUMNS, "_from", "_to")
+
+
+def expand_spans(spans: DataFrame, step_seconds: int = 3600) -> DataFrame:
+    """One row per (write, grid point) of :func:`holder_spans`, with ``as_of`` as a timestamp.
+
+    A span is bounded by the item lifetime over the step (about 25 points for
+    hourly points and a one-day expiry), not by the size of the grid or data.
+    """
+    step = F.lit(step_seconds).cast("bigint")
     return spans.select(
-        *SPEED_ITEM_COLUMNS,
-        F.explode(F.sequence(F.col("_from"), F.col("_to"), step)).alias("_as_of"),
+        *SPEED_ITEM_COLUMNS, F.explode(F.sequence(F.col("_from"), F.col("_to"), step)).alias("_as_of")
     ).select(*SPEED_ITEM_COLUMNS, F.timestamp_seconds("_as_of").alias("as_of"))
+
+
+def item_hours(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: int = 3600) -> DataFrame:
+    """For each as-of point on the grid, the items the store held then (item columns plus ``as_of``)."""
+    return expand_spans(holder_spans(log, start_epoch, end_epoch, step_seconds), step_seconds)
+
+
+def newest_per_point(held: DataFrame, n: int) -> DataFrame:
+    """The newest ``n`` held items per (as_of, symbol), ranked without sorting every held row."""
+    return top_n_per_group(
+        held, ["as_of", "symbol"], "timestamp", [F.col("seq").desc()], n, hash_cols=["symbol", "timestamp", "seq"]
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import stage_small
+from tapelake.functions.columns import stage, stage_small
 from tapelake.operators import live as L
 from tapelake.operators import panels as P
 from tapelake.operators.baselines import batch_trends
@@ -107,8 +107,9 @@ def liquidity_health_history_job(
     """Liquidity health of every watched symbol at each hour, as the store stood then."""
     log, watchlist, baselines = _inputs(spark, root)
     lo, hi = epoch_seconds(start), epoch_seconds(end)
-    held = L.item_hours(log.join(watchlist.select("symbol"), "symbol", "left_semi"), lo, hi)
-    means = L.recent_average_value(held, n, by=["as_of", "symbol"])
+    spans = stage(L.holder_spans(log.join(watchlist.select("symbol"), "symbol", "left_semi"), lo, hi))
+    newest = L.newest_per_point(L.expand_spans(spans), n)
+    means = newest.groupBy("as_of", "symbol").agg((F.sum("volume_usd") / F.count(F.lit(1))).alias("mean_value"))
     return P.liquidity_health(means, _grid(watchlist, lo, hi), baselines, by=["as_of"])
 
 
@@ -117,7 +118,7 @@ def contagion_history_job(spark: SparkSession, root: str, start: str = HISTORY_S
     log, _, baselines = _inputs(spark, root)
     pairs = table(spark, root, "watch_pairs")
     lo, hi = epoch_seconds(start), epoch_seconds(end)
-    held = L.item_hours(log.join(_pair_symbols(pairs).distinct(), "symbol", "left_semi"), lo, hi)
-    latest = L.latest_items(held, by=["as_of", "symbol"])
+    spans = stage(L.holder_spans(log.join(_pair_symbols(pairs).distinct(), "symbol", "left_semi"), lo, hi))
+    latest = L.newest_per_point(L.expand_spans(spans), 1)
     dev = P.vwap_deviation(latest, baselines, by=["as_of"])
     return P.contagion(_grid(pairs, lo, hi), dev, by=["as_of"])
