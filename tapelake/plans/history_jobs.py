@@ -14,7 +14,7 @@ from tapelake.operators import quality as Q
 from tapelake.plans.common import job_dir, month_bounds_micros, table, trades
 from tapelake.functions.columns import symbol_from_file
 from tapelake.schemas import TRADE_COLUMNS
-from tapelake.sources.sinks import count_written, write_parquet, write_views
+from tapelake.sources.sinks import rows_table, write_parquet, write_views
 from tapelake.sources.trade_files import read_trade_csv, read_trade_tape, trade_rows
 
 
@@ -122,14 +122,14 @@ def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataF
     """
     enriched = H.enrich_trades(rows)
 
-    def rollup_branch() -> dict[str, str]:
+    def rollup_branch() -> dict[str, int]:
         hourly_path = f"{out_dir}/_hourly"
         write_parquet(H.hourly_rollup(enriched), hourly_path)
         hourly = spark.read.parquet(hourly_path)
         # symbols x months rows, recomputed from the written rollup if a block is lost
         monthly = H.monthly_from_hourly(hourly).persist(StorageLevel.MEMORY_AND_DISK)
         monthly.count()
-        paths = write_views(
+        rows = write_views(
             {
                 "summary": H.summary_from_hourly(hourly),
                 "vwap": monthly.select("symbol", "trade_month", "vwap"),
@@ -150,16 +150,16 @@ def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataF
             out_dir,
         )
         monthly.unpersist()
-        return paths
+        return rows
 
-    def top_branch() -> dict[str, str]:
+    def top_branch() -> dict[str, int]:
         return write_views({"top_trades": H.top_trades(enriched, 10)}, out_dir)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         branches = [pool.submit(rollup_branch), pool.submit(top_branch)]
-        paths = {name: path for f in branches for name, path in f.result().items()}
+        rows = {name: n for f in branches for name, n in f.result().items()}
     order = ["summary", "vwap", "volatility", "liquidity_metrics", "monthly_ohlcv", "top_trades", "top_hourly_volume"]
-    return count_written(spark, {name: paths[name] for name in order})
+    return rows_table(spark, rows, order)
 
 
 def batch_views_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

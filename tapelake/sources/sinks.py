@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
@@ -15,40 +16,38 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
-def write_views(views: dict[str, DataFrame], root: str, partition_by: str = "symbol", parallel: int = 8) -> dict[str, str]:
+def write_views(views: dict[str, DataFrame], root: str, partition_by: str = "symbol", parallel: int = 8) -> dict[str, int]:
     """Write each view to ``<root>/<name>`` partitioned by ``partition_by``, replacing old output.
 
-    Views are aggregates, sized by symbols and months rather than by trades,
-    so each is first clustered on the partition column: every symbol folder
-    then gets one file instead of one per upstream task.  The views are
-    independent jobs, submitted from ``parallel`` driver threads so the
-    scheduler runs them side by side.
+    Returns the number of rows written per view, observed while writing (no
+    second pass over the output).  Views are aggregates, sized by symbols and
+    months rather than by trades, so each is first clustered on the
+    partition column: every symbol folder then gets one file instead of one
+    per upstream task.  The views are independent jobs, submitted from
+    ``parallel`` driver threads so the scheduler runs them side by side.
     """
-    paths = {name: f"{root.rstrip('/')}/{name}" for name in views}
+    rows: dict[str, int] = {}
 
     def write(name: str) -> None:
         df = views[name]
+        path = f"{root.rstrip('/')}/{name}"
         if partition_by in df.columns:
-            write_parquet(df.repartition(partition_by), paths[name], [partition_by])
-        else:
-            write_parquet(df, paths[name])
+            df = df.repartition(partition_by)
+        # Observed in the write stage itself, so each task's count is applied once.
+        seen = Observation(name)
+        write_parquet(df.observe(seen, F.count(F.lit(1)).alias("rows")), path, [partition_by] if partition_by in df.columns else None)
+        rows[name] = seen.get["rows"]
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(views)))) as pool:
         for f in [pool.submit(write, name) for name in views]:
             f.result()
-    return paths
+    return rows
 
 
-def count_written(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One row per written dataset with the number of rows read back from storage."""
-    frames = [
-        spark.read.parquet(path).groupBy().count().selectExpr(f"'{name}' AS view", "count AS rows")
-        for name, path in paths.items()
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+def rows_table(spark: SparkSession, rows: dict[str, int], order: list[str] | None = None) -> DataFrame:
+    """The per-view row counts as a small ``view, rows`` table."""
+    names = order or list(rows)
+    return spark.createDataFrame([(n, int(rows[n])) for n in names], "view string, rows bigint")
 
 
 def publish_records(records: DataFrame, target: str, fmt: str = "json", options: dict[str, str] | None = None) -> None:
