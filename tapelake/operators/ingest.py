@@ -108,6 +108,34 @@ def envelope_records(batches: DataFrame) -> DataFrame:
     )
 
 
+def envelope_redeliveries(batches: DataFrame) -> DataFrame:
+    """Per record sequence number: how often and in how many batches it was delivered.
+
+    A failed batch is handed over again under a new batch id with the same
+    records, so a sequence number seen in several batches is a retry.
+    ``consistent`` tells whether every delivery carried the same data (NULL
+    data equal to NULL).  One aggregate with partial aggregation; the
+    distinct batch count aggregates (sequence number, batch) pairs first.
+    """
+    rows = batches.select("batch_id", "invoked_at", F.explode("records").alias("r")).select(
+        "batch_id",
+        "invoked_at",
+        F.col("r.kinesis.sequenceNumber").alias("sequence_number"),
+        F.col("r.kinesis.data").alias("data"),
+    )
+    stats = rows.filter(F.col("sequence_number").isNotNull()).groupBy("sequence_number").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("batch_id").alias("batches"),
+        F.min("invoked_at").alias("first_invoked_at"),
+        F.max("invoked_at").alias("last_invoked_at"),
+        F.count("data").alias("_n"),
+        F.min("data").alias("_lo"),
+        F.max("data").alias("_hi"),
+    )
+    consistent = (F.col("_n") == 0) | ((F.col("_n") == F.col("deliveries")) & (F.col("_lo") == F.col("_hi")))
+    return stats.select("sequence_number", "deliveries", "batches", "first_invoked_at", "last_invoked_at", consistent.alias("consistent"))
+
+
 def normalize_exchange_feed(messages: DataFrame) -> DataFrame:
     """Wrapped exchange messages as ``seq, symbol, price, quantity, trade_time``; the trade id is dropped."""
     return parse_exchange_messages(messages, "payload").select("seq", "symbol", "price", "quantity", "trade_time")

@@ -95,6 +95,20 @@ def ingest_lag_summary(log: DataFrame, late_ms: float = 60_000.0) -> DataFrame:
     )
 
 
+def ingest_lag_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per symbol: approximate p50, p95 and p99 of event-to-first-write delay in ms, over distinct writes.
+
+    The tail of the delay is what a mean freshness figure hides; the
+    percentiles merge mergeable sketches across tasks.
+    """
+    first_write = log.groupBy("seq", "symbol", "timestamp").agg(F.min("updated_at").alias("first_write"))
+    lag = (F.unix_micros("first_write") - F.col("timestamp") * F.lit(1000)) / F.lit(1000.0)
+    q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
+    return first_write.groupBy("symbol").agg(F.count(F.lit(1)).alias("items"), q.alias("_q")).select(
+        "symbol", "items", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"), F.col("_q")[2].alias("p99_lag_ms")
+    )
+
+
 def rolling_metrics(items: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
     """Sliding event-time windows per symbol: trades, total and mean value, VWAP.
 

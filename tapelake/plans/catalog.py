@@ -43,6 +43,7 @@ JOBS = {
     "producer_publish_job": I.producer_publish_job,
     "decode_envelopes": I.decode_envelopes_job,
     "ingest_counts": I.ingest_counts_job,
+    "envelope_redeliveries": I.envelope_redeliveries_job,
     "envelope_ingest_job": I.envelope_ingest_job,
     # live store
     "upsert_latest_items": L.upsert_latest_items_job,
@@ -53,6 +54,7 @@ JOBS = {
     "recent_average_value": L.recent_average_value_job,
     "same_millisecond_collisions": L.same_millisecond_collisions_job,
     "ingest_lag_summary": L.ingest_lag_summary_job,
+    "ingest_lag_percentiles": L.ingest_lag_percentiles_job,
     "rolling_trade_metrics": L.rolling_trade_metrics_job,
     # serving panels
     "liquidity_health": S.liquidity_health_job,

@@ -59,6 +59,11 @@ def decode_envelopes_job(spark: SparkSession, root: str) -> DataFrame:
     return decoded.select("batch_id", "position", "sequence_number", "partition_key", "payload", "reason")
 
 
+def envelope_redeliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered records seen more than once, with their batches and whether the copies agree."""
+    return I.envelope_redeliveries(table(spark, root, "delivery_batches")).filter(F.col("deliveries") >= 2)
+
+
 def ingest_counts_job(spark: SparkSession, root: str) -> DataFrame:
     """Per delivered batch: records, processed and errors."""
     return I.batch_counts(I.envelope_records(table(spark, root, "delivery_batches")))

@@ -252,3 +252,21 @@ def test_exchange_feed_and_publish(spark, scale):
             want_pub.append((r["seq"], _text(d["s"]), {"symbol": _text(d["s"]), "price": p, "quantity": q, "trade_time": d["T"]}))
     assert norm == sorted(want_norm)
     assert pub == sorted(want_pub, key=order)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_envelope_redeliveries_match_reference(spark, scale):
+    path = os.path.join(data_dir(scale), "delivery_batches.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {scale} tables")
+    got = {r["sequence_number"]: (r["deliveries"], r["batches"], r["consistent"])
+           for r in I.envelope_redeliveries(spark.read.parquet(path)).collect()}
+    seen = {}
+    for b in pq.read_table(path).to_pylist():
+        for rec in b["records"] or []:
+            k = (rec or {}).get("kinesis") or {}
+            if k.get("sequenceNumber") is None:
+                continue
+            seen.setdefault(k["sequenceNumber"], []).append((b["batch_id"], k.get("data")))
+    want = {s: (len(v), len({x for x, _ in v}), len({d for _, d in v}) == 1) for s, v in seen.items()}
+    assert got == want

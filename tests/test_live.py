@@ -105,3 +105,27 @@ def test_rolling_windows(spark):
     assert len(w) == 7  # minutes 6..12
     both = w[dt.datetime(1970, 1, 1, 0, 10)]
     assert (both["trades"], both["total_value"], both["mean_value"], both["vwap"]) == (2, 14.0, 7.0, 3.5)
+
+
+def test_ingest_lag_percentiles_within_rank_tolerance(spark, sf001):
+    import math
+
+    path = os.path.join(sf001, "speed_log.parquet")
+    got = {r["symbol"]: r for r in L.ingest_lag_percentiles(spark.read.parquet(path)).collect()}
+    first = {}
+    for r in pq.read_table(path).to_pylist():
+        k = (r["seq"], r["symbol"], r["timestamp"])
+        w = r["updated_at"]
+        first[k] = min(first.get(k, w), w)
+    lags = {}
+    for (seq, sym, ts), w in first.items():
+        lags.setdefault(sym, []).append(w.timestamp() * 1000 - ts)
+    assert set(got) == set(lags)
+    for sym, values in lags.items():
+        values.sort()
+        n = len(values)
+        assert got[sym]["items"] == n
+        for q, col in [(0.5, "p50_lag_ms"), (0.95, "p95_lag_ms"), (0.99, "p99_lag_ms")]:
+            exact = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[sym][col]) < 1e-3]
+            assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n, (sym, q)
