@@ -39,8 +39,6 @@ def text_value(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
-PARSED_FIELDS = ["shape", "symbol", "price", "quantity", "trade_time", "trade_id", "reason"]
-
 # Shape 1 names its fields; shapes 2 and 3 use the exchange's one-letter keys
 # on the ``data`` member or on the message itself.
 _NAMED = ["symbol", "price", "quantity", "trade_time", "trade_id"]
@@ -221,8 +219,3 @@ def base64_reason(data: str | Column) -> Column:
     valid_b64 = d.isNotNull() & d.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(d) % 4 == 0)
     text = F.unbase64(d).cast("string")
     return F.when(~F.coalesce(valid_b64, F.lit(False)), F.lit("bad_base64")).when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-
-
-def decoded_text(data: str | Column) -> Column:
-    """The base64 data decoded to UTF-8 text, NULL when it is not valid."""
-    return F.when(base64_reason(data).isNull(), F.unbase64(col(data)).cast("string"))

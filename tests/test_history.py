@@ -177,3 +177,13 @@ def test_repeated_lines_with_odd_values(spark):
     v = Q.validate_trade_files(rows).collect()[0]
     direct = rows.groupBy(*rows.columns).count().agg(F.sum(F.col("count") - 1)).first()[0]
     assert v["repeated_rows"] == direct == 3 and v["rows"] == 7
+
+
+def test_union_keeps_duplicates_by_name(spark):
+    from tapelake.sources.trade_files import union_trades
+
+    a = _rows(spark, {"A-trades-2026-06.csv": AAA[:2]})
+    b = _rows(spark, {"A-trades-2026-06.csv": AAA[:1]}).select(*reversed(a.columns))
+    u = union_trades(a, b)
+    assert u.columns == a.columns and u.count() == 3
+    assert u.filter(F.col("trade_id") == 1).count() == 2
