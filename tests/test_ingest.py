@@ -270,3 +270,18 @@ def test_envelope_redeliveries_match_reference(spark, scale):
             seen.setdefault(k["sequenceNumber"], []).append((b["batch_id"], k.get("data")))
     want = {s: (len(v), len({x for x, _ in v}), len({d for _, d in v}) == 1) for s, v in seen.items()}
     assert got == want
+
+
+def test_publish_round_trip(spark):
+    import tempfile
+
+    from tapelake.sources.sinks import publish_records
+
+    df = spark.createDataFrame([(s, p) for s, p, _ in HAND], "seq long, payload string")
+    records = I.publishable_records(df)
+    target = tempfile.mkdtemp(prefix="publish-")
+    publish_records(records, target)
+    back = sorted((r["key"], json.loads(r["value"])["trade_time"]) for r in spark.read.json(target).collect())
+    assert back == sorted((r["key"], json.loads(r["value"])["trade_time"]) for r in records.collect())
+    # Only wrapped messages with an integer time are published; other top-level keys are ignored.
+    assert back == [("AAAUSD", 1), ("AAAUSD", 1780272001000)]
