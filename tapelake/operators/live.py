@@ -149,7 +149,6 @@ def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds:
     """
     key = ["symbol", "timestamp"]
     rank_key = F.struct("seq", "updated_at")
-    by_write = Window.partitionBy(*key).orderBy("updated_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     step = F.lit(step_seconds).cast("bigint")
     start = F.lit(start_epoch).cast("bigint")
     write_micros = F.unix_micros("updated_at")
@@ -158,14 +157,21 @@ def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds:
         start,
         start + F.ceil((write_micros - start * F.lit(1_000_000)) / (step * F.lit(1_000_000))) * step,
     )
-    holders = (
-        log.withColumn("_best", F.max(rank_key).over(by_write))
-        .filter(F.col("_best") == rank_key)
-        .withColumn("_from", first_point.cast("bigint"))
+    # Of the writes of a key that first show at the same grid point, only the
+    # best can ever hold the key; keeping it first (a group limit Spark applies
+    # before the shuffle) leaves at most one row per key and grid point, so a
+    # key written very often never lands whole in one task.
+    per_point = Window.partitionBy(*key, "_from").orderBy(F.col("seq").desc(), F.col("updated_at").desc())
+    best = (
+        log.withColumn("_from", first_point.cast("bigint"))
+        .withColumn("_r", F.row_number().over(per_point))
+        .filter(F.col("_r") == 1)
+        .drop("_r")
     )
-    # Among holders, the next one (in write order) that beats this one ends its span.
-    next_w = Window.partitionBy(*key).orderBy("updated_at", "seq")
-    holders = holders.withColumn("_until", F.lead("_from").over(next_w))
+    by_point = Window.partitionBy(*key).orderBy("_from").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    holders = best.withColumn("_best", F.max(rank_key).over(by_point)).filter(F.col("_best") == rank_key)
+    # The next holder (in grid order) ends this one's span.
+    holders = holders.withColumn("_until", F.lead("_from").over(Window.partitionBy(*key).orderBy("_from")))
     last_live = F.floor((F.col("ttl") - F.lit(1) - start) / step) * step + start
     upper = F.least(
         F.coalesce(F.col("_until") - step, F.lit(end_epoch).cast("bigint")),

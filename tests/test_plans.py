@@ -49,3 +49,11 @@ def test_scan_prunes_columns_and_pushes_month_range(spark, sf001):
 def test_top_hourly_is_take_ordered(spark, sf001):
     p = plan(JOBS["top_hourly_volume"](spark, sf001))
     assert "TakeOrderedAndProject" in p
+
+
+def test_history_replay_trims_writes_before_shuffle(spark, sf001):
+    from tapelake.operators import live as L
+
+    log = spark.read.parquet(f"{sf001}/speed_log.parquet")
+    p = plan(L.holder_spans(log, 1782867600, 1783123200))
+    assert "WindowGroupLimit" in p
