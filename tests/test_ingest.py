@@ -60,7 +60,7 @@ def _integer(v, allow_text=True):
     return None
 
 
-def reference_parse(payload):
+def plain_parse(payload):
     """(shape, symbol, price, quantity, trade_time, trade_id, reason) by the documented rules."""
     def rejected(shape, reason):
         return (shape, None, None, None, None, None, reason)
@@ -137,11 +137,11 @@ def test_hand_payloads(spark):
            for r in I.parse_trade_payloads(df).collect()}
     for seq, payload, expected in HAND:
         assert got[seq] == expected, (payload, got[seq])
-        assert reference_parse(payload) == expected, payload
+        assert plain_parse(payload) == expected, payload
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_parse_matches_reference_on_tables(spark, scale):
+def test_parse_matches_plain_python_on_tables(spark, scale):
     path = _messages(scale)
     df = spark.read.parquet(path).select("seq", "payload")
     got = sorted(
@@ -149,7 +149,7 @@ def test_parse_matches_reference_on_tables(spark, scale):
         for r in I.parse_trade_payloads(df).collect()
     )
     t = pq.read_table(path, columns=["seq", "payload"]).to_pylist()
-    want = sorted((r["seq"], r["payload"] or "", reference_parse(r["payload"])) for r in t)
+    want = sorted((r["seq"], r["payload"] or "", plain_parse(r["payload"])) for r in t)
     assert len(got) == len(want)
     for g, w in zip(got, want):
         assert g == w, (g, w)
@@ -171,7 +171,7 @@ def test_items_rejects_and_counts(spark):
     assert counts == {"not_json": (5, 5), "missing_field": (3, 3), "bad_number": (8, 8)}
 
 
-def reference_decode(data):
+def plain_decode(data):
     if data is None:
         return None, "bad_base64"
     if not re.fullmatch(r"[A-Za-z0-9+/]*={0,2}", data) or len(data) % 4:
@@ -187,7 +187,7 @@ def reference_decode(data):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_envelopes_match_reference(spark, scale):
+def test_envelopes_match_plain_python(spark, scale):
     path = os.path.join(data_dir(scale), "delivery_batches.parquet")
     if not os.path.exists(path):
         pytest.skip(f"no {scale} tables")
@@ -200,9 +200,9 @@ def test_envelopes_match_reference(spark, scale):
         n_ok = 0
         for i, rec in enumerate(recs):
             k = (rec or {}).get("kinesis") or {}
-            payload, reason = reference_decode(k.get("data"))
+            payload, reason = plain_decode(k.get("data"))
             want[(b["batch_id"], i)] = (k.get("sequenceNumber"), payload, reason)
-            if reason is None and reference_parse(payload)[-1] is None:
+            if reason is None and plain_parse(payload)[-1] is None:
                 n_ok += 1
         counts[b["batch_id"]] = (len(recs), n_ok, len(recs) - n_ok)
     assert got == want
@@ -255,7 +255,7 @@ def test_exchange_feed_and_publish(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_envelope_redeliveries_match_reference(spark, scale):
+def test_envelope_redeliveries_match_plain_python(spark, scale):
     path = os.path.join(data_dir(scale), "delivery_batches.parquet")
     if not os.path.exists(path):
         pytest.skip(f"no {scale} tables")
