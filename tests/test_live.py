@@ -129,3 +129,19 @@ def test_ingest_lag_percentiles_within_rank_tolerance(spark, sf001):
             exact = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - got[sym][col]) < 1e-3]
             assert ranks and min(abs(r - exact) for r in ranks) <= 0.01 * n, (sym, q)
+
+
+def test_compaction_is_idempotent_and_published(spark, sf001):
+    import tempfile
+
+    from tapelake.plans.live_jobs import read_compacted_log, speed_log_compaction_job
+
+    base = tempfile.mkdtemp(prefix="compact-")
+    first = speed_log_compaction_job(spark, sf001, out_dir=base)
+    rows = sorted((tuple(r) for r in first.collect()), key=repr)
+    again = L.live_items(first, 1783123200)
+    assert sorted((tuple(r) for r in again.select(*first.columns).collect()), key=repr) == rows
+    second = speed_log_compaction_job(spark, sf001, out_dir=base)
+    assert sorted((tuple(r) for r in read_compacted_log(spark, base).collect()), key=repr) == rows
+    assert sorted((tuple(r) for r in second.collect()), key=repr) == rows
+    assert len([d for d in os.listdir(base) if d.startswith("compacted-")]) == 2  # the older run stays readable
