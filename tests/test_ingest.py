@@ -285,3 +285,19 @@ def test_publish_round_trip(spark):
     assert back == sorted((r["key"], json.loads(r["value"])["trade_time"]) for r in records.collect())
     # Only wrapped messages with an integer time are published; other top-level keys are ignored.
     assert back == [("AAAUSD", 1), ("AAAUSD", 1780272001000)]
+
+
+def test_envelope_ingest_job_stores_latest_items(spark):
+    import tempfile
+
+    from tapelake.plans.ingest_jobs import envelope_ingest_job
+
+    root = data_dir("sf0.01")
+    out = tempfile.mkdtemp(prefix="envelope-")
+    counts = {r["batch_id"]: (r["processed"], r["errors"]) for r in envelope_ingest_job(spark, root, out).collect()}
+    batches = pq.read_table(os.path.join(root, "delivery_batches.parquet")).to_pylist()
+    assert {b["batch_id"]: len(b["records"] or []) for b in batches} == {k: p + e for k, (p, e) in counts.items()}
+    items = spark.read.parquet(f"{out}/items")
+    assert items.count() == items.select("symbol", "timestamp").distinct().count()
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert rejects.count() == sum(e for _, e in counts.values())
