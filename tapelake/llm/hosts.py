@@ -13,6 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapelake.functions.columns import stage
+
+#: Outcomes that a prior can weigh at most.
+MOST_TRUST = 1000.0
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -50,25 +54,24 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("html").isNotNull()).select("url", bad.cast("int").alias("bad"))
 
 
-def _shrink(counts: DataFrame, level: str, parent: str, parents: DataFrame) -> DataFrame:
-    """Posterior beta parameters per key of ``level``, with the parent's mean rate as the prior mean.
+def _shrink(hosts: DataFrame, level: str, parent: str | None, prior: DataFrame | float) -> DataFrame:
+    """Posterior beta parameters ``a, b`` and ``mean`` per key of ``level``; its parent's mean is the prior mean.
 
     The prior's strength is fitted by moments over the keys of the same parent:
     rates that differ more than binomial noise explains mean a weak prior.
     """
-    groups = counts.groupBy(level, parent).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n")).join(parents, parent)
+    parents = [parent] if parent else []
+    keys = hosts.groupBy(level, *parents).agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    keys = stage(keys.join(prior, parent) if parent else keys.withColumn("mean", F.lit(prior)))
+    noise = F.first(F.col("mean") * (1 - F.col("mean")))
     spread = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("mean"), 2))
-    noise = F.col("mean") * (1 - F.col("mean"))
-    fitted = groups.groupBy(parent).agg(
-        spread.alias("spread"), F.count("*").alias("k"), F.sum("n").alias("total"), F.first(noise).alias("noise")
-    )
-    excess = (F.col("spread") - F.col("k") * F.col("noise")) / (F.col("total") - F.col("k"))
-    strength = F.when((F.col("total") > F.col("k")) & (excess > 0), F.col("noise") / excess - 1).otherwise(F.lit(1000.0))
-    fitted = fitted.select(parent, F.least(F.lit(1000.0), F.greatest(F.lit(2.0), strength)).alias("strength"))
-    groups = groups.join(fitted, parent)
+    excess = (spread - F.count("*") * noise) / (F.sum("n") - F.count("*"))
+    strength = F.when((F.sum("n") > F.count("*")) & (excess > 0), noise / excess - 1).otherwise(F.lit(MOST_TRUST))
+    fitted = keys.groupBy(*parents).agg(F.least(F.lit(MOST_TRUST), F.greatest(F.lit(2.0), strength)).alias("strength"))
+    keys = keys.join(fitted, parent) if parent else keys.withColumn("strength", F.lit(fitted.first()["strength"]))
     a = F.col("bad") + F.col("strength") * F.col("mean")
     b = F.col("n") - F.col("bad") + F.col("strength") * (1 - F.col("mean"))
-    return groups.select(level, a.alias("a"), b.alias("b"), (a / (a + b)).alias("mean"))
+    return keys.select(level, a.alias("a"), b.alias("b"), (a / (a + b)).alias("mean"))
 
 
 def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
@@ -85,10 +88,10 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
         .agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
         .withColumn("domain", F.substring_index("host", ".", -2))
         .withColumn("suffix", F.substring_index("host", ".", -1))
-        .withColumn("web", F.lit("web"))
     )
-    overall = hosts.groupBy("web").agg(((F.sum("bad") + 0.5) / (F.sum("n") + 1.0)).alias("mean"))
-    suffixes = _shrink(hosts, "suffix", "web", overall).select("suffix", "mean")
+    hosts = stage(hosts)
+    overall = hosts.agg((F.coalesce(F.sum("bad"), F.lit(0)) + 0.5) / (F.coalesce(F.sum("n"), F.lit(0)) + 1.0)).first()[0]
+    suffixes = _shrink(hosts, "suffix", None, overall).select("suffix", "mean")
     domains = _shrink(hosts, "domain", "suffix", suffixes).select("domain", "mean")
     posterior = _shrink(hosts, "host", "domain", domains)
     a, b = F.col("a"), F.col("b")
