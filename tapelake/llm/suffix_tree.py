@@ -218,7 +218,8 @@ def _with_tail(scored: DataFrame, tail: DataFrame, counts: DataFrame, tree: Suff
     c = F.coalesce(F.col("c"), F.lit(0))
     log_p = F.log10((c + 0.5) / F.lit(tree.tokens + 0.5 * (tree.vocabulary + 1)))
     tail = tail.join(known, "key", "left")
-    tail = tail.groupBy("text_hash").agg(F.sum(F.col("n") * log_p).alias("tail"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("tail_known"))
+    # Written first, so that the join can split the rows of a text with many copies.
+    tail = stage(tail.groupBy("text_hash").agg(F.sum(F.col("n") * log_p).alias("tail"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("tail_known")))
     found = scored.join(tail, "text_hash", "left")
     base = F.col("base") + F.coalesce("tail", F.lit(0.0))
     return found.select("row", "n_tokens", (F.col("common") + F.coalesce("tail_known", F.lit(0))).alias("n_known"), F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
