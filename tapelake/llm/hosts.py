@@ -65,9 +65,10 @@ def _shrink(hosts: DataFrame, level: str, parent: str | None, prior: DataFrame |
     keys = stage(keys.join(prior, parent) if parent else keys.withColumn("mean", F.lit(prior)))
     noise = F.first(F.col("mean") * (1 - F.col("mean")))
     spread = F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("mean"), 2))
-    excess = (spread - F.count("*") * noise) / (F.sum("n") - F.count("*"))
-    strength = F.when((F.sum("n") > F.count("*")) & (excess > 0), noise / excess - 1).otherwise(F.lit(MOST_TRUST))
-    fitted = keys.groupBy(*parents).agg(F.least(F.lit(MOST_TRUST), F.greatest(F.lit(2.0), strength)).alias("strength"))
+    excess = (spread - F.count("*") * noise) / F.nullif(F.sum("n") - F.count("*"), F.lit(0))
+    most = F.greatest(F.lit(2.0), F.least(F.lit(MOST_TRUST), F.sum("n")))  # no more than the outcomes behind it
+    strength = F.when(excess > 0, noise / F.when(excess > 0, excess) - 1).otherwise(most)
+    fitted = keys.groupBy(*parents).agg(F.least(most, F.greatest(F.lit(2.0), strength)).alias("strength"))
     keys = keys.join(fitted, parent) if parent else keys.withColumn("strength", F.lit(fitted.first()["strength"]))
     a = F.col("bad") + F.col("strength") * F.col("mean")
     b = F.col("n") - F.col("bad") + F.col("strength") * (1 - F.col("mean"))

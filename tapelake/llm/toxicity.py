@@ -90,7 +90,7 @@ def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_doc
     return map_batches(texts, words, "toxic int, weight double, features array<bigint>, sentences array<int>").toArrow()
 
 
-def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_docs: int = 4000, max_words: int = 3000, features: int = 500, steps: int = 400, decay: float = 1e-4) -> ToxicWords:
+def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_docs: int = 3000, max_words: int = 3000, features: int = 500, steps: int = 400, decay: float = 1e-4) -> ToxicWords:
     """Fit sentence weights to ``labels`` (``id_col``, ``toxic`` 0 or 1; others are left out).
 
     Uses a sample of at most ``max_docs`` labelled documents, chosen by hash,
