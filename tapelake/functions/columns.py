@@ -80,8 +80,8 @@ def is_finite(c: str | Column) -> Column:
 
 # A decimal number as text: optional sign, digits with an optional fraction,
 # optional exponent, surrounding blanks allowed.
-NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-DIGITS_TEXT = r"^[0-9]+$"
+NUMERIC_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+DIGITS_TEXT = r"^[0-9]+\z"
 
 
 def keep_rows(df, cond: Column):

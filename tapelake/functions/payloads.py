@@ -89,6 +89,19 @@ def _has_key(payload: Column, v: Column, key: str) -> Column:
     return F.when(maybe, _get(v, f"$.{key}").isNotNull()).otherwise(F.lit(False))
 
 
+def _with_object(df: DataFrame, text: Column) -> DataFrame:
+    """Add ``_v``, the text as a VARIANT if it is one JSON object and nothing else.
+
+    The parser stops at the end of the first value, so text after it would go
+    unseen.  The text is therefore parsed as the first of two elements of a
+    list, the second being the text's own hash: both must be found, and no third.
+    """
+    mark, listed = F.xxhash64(text), F.col("_list")
+    whole = (F.try_variant_get(listed, "$[1]", "bigint") == mark) & F.try_variant_get(listed, "$[2]", "variant").isNull()
+    staged = df.withColumn("_list", F.when(text.rlike(_OBJECT_TEXT), F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))))
+    return staged.withColumn("_v", F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))).drop("_list")
+
+
 def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``shape, symbol, price, quantity, trade_time, trade_id, reason`` parsed from ``payload``.
 
@@ -102,7 +115,7 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     text_in = F.col(payload)
     v = F.col("_v")
-    staged = df.withColumn("_v", F.when(text_in.rlike(_OBJECT_TEXT), F.try_parse_json(text_in)))
+    staged = _with_object(df, text_in)
     staged = staged.withColumn("_top", F.try_variant_get(v, "$", _TOP).cast(_TOP_NAMED))
     top = F.col("_top")
     staged = staged.withColumn(
@@ -142,14 +155,13 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     time_text = c("_time_s")
     id_text = c("_id_s")
     # -5 is an integer, "-5" is not digits.
-    negative = time_text.rlike(r"^-[0-9]+$")
+    negative = time_text.rlike(r"^-[0-9]+\z")
     time_ok = time_text.rlike(DIGITS_TEXT) | F.when(negative, ~_is_text(field_path("trade_time", "T"))).otherwise(F.lit(False))
-    # Ids that read as zero or false are falsy unless they are JSON strings.
-    zero_like = (id_text.rlike(NUMERIC_TEXT) & (id_text.try_cast("double") == 0)) | (id_text == "false")
+    # Ids that read as zero, false or an empty list or object are falsy unless they are JSON strings.
+    zero_like = (id_text.rlike(NUMERIC_TEXT) & (id_text.try_cast("double") == 0)) | id_text.isin("false", "[]", "{}")
     id_falsy = (
         id_text.isNull()
         | (id_text == "")
-        | id_text.isin("[]", "{}")
         | F.when(zero_like, ~_is_text(field_path("trade_id", "t"))).otherwise(F.lit(False))
     )
     staged = staged.select(
@@ -157,7 +169,7 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
         _number_from_text(c("_price_s")).alias("_p"),
         _number_from_text(c("_qty_s")).alias("_q"),
         F.when(time_ok, time_text.try_cast("bigint")).alias("_tm"),
-        F.when(shape == 1, F.when(~id_falsy, id_text)).when(id_text != "", id_text).alias("_tid"),
+        F.when(shape == 1, F.when(~id_falsy, id_text)).otherwise(id_text).alias("_tid"),
     ).drop("_v")
     missing = c("_sym_s").isNull() | c("_price_s").isNull() | c("_qty_s").isNull() | time_text.isNull()
     staged = staged.withColumn(
@@ -188,7 +200,7 @@ def parse_exchange_messages(df: DataFrame, payload: str = "payload", time_as_tex
     dropped.  With ``time_as_text`` false, ``T`` must be a JSON integer.
     """
     text_in = F.col(payload)
-    staged = df.withColumn("_v", F.when(text_in.rlike(_OBJECT_TEXT), F.try_parse_json(text_in)))
+    staged = _with_object(df, text_in)
     staged = staged.withColumn("_d", _get(F.col("_v"), "$.data"))
     d = F.col("_d")
     staged = staged.select("*", *[_get(d, f"$.{k}").alias(f"_{k}") for k in ("s", "p", "q", "T")])
@@ -216,6 +228,6 @@ def parse_exchange_messages(df: DataFrame, payload: str = "payload", time_as_tex
 def base64_reason(data: str | Column) -> Column:
     """'bad_base64' unless the text is standard padded base64, 'bad_utf8' unless it decodes to UTF-8."""
     d = col(data)
-    valid_b64 = d.isNotNull() & d.rlike(r"^[A-Za-z0-9+/]*={0,2}$") & (F.length(d) % 4 == 0)
+    valid_b64 = d.isNotNull() & d.rlike(r"^[A-Za-z0-9+/]*={0,2}\z") & (F.length(d) % 4 == 0)
     text = F.unbase64(d).cast("string")
     return F.when(~F.coalesce(valid_b64, F.lit(False)), F.lit("bad_base64")).when(~F.is_valid_utf8(text), F.lit("bad_utf8"))

@@ -40,17 +40,18 @@ def latest_month_baselines(monthly: DataFrame, defaults: DataFrame) -> DataFrame
     """Baselines from each symbol's latest non-NULL month, gaps filled from ``defaults``.
 
     ``monthly`` is already one row per (symbol, month), so the ranking and the
-    joins run on a table whose size is symbols x months.
+    join run on a table whose size is symbols x months.  It is read once:
+    months rank with NULL last, which keeps every symbol in the result.
     """
-    values = baseline_values(monthly).filter(F.col("trade_month").isNotNull())
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_month").desc())
-    latest = (
-        values.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-        .withColumnRenamed("trade_month", "baseline_month")
+    w = Window.partitionBy("symbol").orderBy(F.col("trade_month").desc_nulls_last())
+    latest = baseline_values(monthly).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    known = F.col("trade_month").isNotNull()
+    d = defaults.select("symbol", *[F.col(f).alias(f"d_{f}") for f in BASELINE_FIELDS])
+    return latest.join(d, "symbol", "full").select(
+        "symbol",
+        F.col("trade_month").alias("baseline_month"),
+        *[F.coalesce(F.when(known, F.col(f)), F.col(f"d_{f}")).alias(f) for f in BASELINE_FIELDS],
     )
-    return _fill_from_defaults(monthly, latest, defaults, ["baseline_month"])
 
 
 def month_baselines(monthly: DataFrame, defaults: DataFrame, month: str, symbols: DataFrame) -> DataFrame:

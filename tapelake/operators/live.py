@@ -34,8 +34,13 @@ def expire_items(items: DataFrame, as_of: int) -> DataFrame:
 
 
 def live_items(log: DataFrame, as_of: int) -> DataFrame:
-    """Upsert the log, then drop items expired at ``as_of``."""
-    return expire_items(upsert_latest(log), as_of)
+    """The latest write per key among items live at ``as_of``.
+
+    Expired writes are dropped first, where the scan can skip them.  That is
+    exact because expiry follows from the event time, so all writes of a key
+    expire together.
+    """
+    return upsert_latest(expire_items(log, as_of))
 
 
 def recent_items(items: DataFrame, n: int = DEFAULT_RECENT, by: list[str] | None = None) -> DataFrame:

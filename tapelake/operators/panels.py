@@ -126,7 +126,7 @@ def contagion(pairs: DataFrame, deviations: DataFrame, by: list[str] | None = No
 
 
 def watchlist_pairs(watchlist: DataFrame) -> DataFrame:
-    """Every unordered pair of distinct watched symbols, the smaller position first.
+    """Every unordered pair of distinct watched symbols, the smaller position (then symbol) first.
 
     The output is quadratic in the watchlist by definition; the watchlist is a
     small dimension table, and large ones should list their pairs instead.
@@ -137,7 +137,7 @@ def watchlist_pairs(watchlist: DataFrame) -> DataFrame:
     b = watchlist.select(
         F.col("symbol").alias("symbol_b"), F.col("label").alias("label_b"), F.col("position").alias("pos_b")
     )
-    return a.join(b, F.col("pos_a") < F.col("pos_b")).select(
+    return a.join(b, F.struct("pos_a", "symbol_a") < F.struct(F.col("pos_b").alias("pos_a"), F.col("symbol_b").alias("symbol_a"))).select(
         F.concat_ws(" <-> ", "label_a", "label_b").alias("pair"), "symbol_a", "symbol_b"
     )
 

@@ -97,19 +97,6 @@ def trade_tape_quarantine_job(spark: SparkSession, root: str, out_dir: str | Non
     )
 
 
-def batch_views(trades_df: DataFrame) -> dict[str, DataFrame]:
-    """The seven historical views, keyed by their dataset name."""
-    return {
-        "summary": H.symbol_summary(trades_df),
-        "vwap": H.monthly_vwap(trades_df),
-        "volatility": H.monthly_volatility(trades_df),
-        "liquidity_metrics": H.monthly_liquidity(trades_df),
-        "monthly_ohlcv": H.monthly_ohlcv(trades_df),
-        "top_trades": H.top_trades(trades_df, 10),
-        "top_hourly_volume": H.top_hourly_volume(trades_df, 10),
-    }
-
-
 def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Enrich trade rows, write the seven views partitioned by symbol and count what was written.
 

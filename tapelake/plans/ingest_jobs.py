@@ -50,7 +50,7 @@ def producer_publish_job(spark: SparkSession, root: str, out_dir: str | None = N
     records = I.publishable_records(_messages(spark, root))
     write_parquet(records, f"{out}/published")
     published = spark.read.parquet(f"{out}/published")
-    publish_records(published, f"{out}/trades", fmt)
+    publish_records(published, f"{out}/trades", fmt, mode="overwrite")  # a rerun replaces its records
     return published
 
 

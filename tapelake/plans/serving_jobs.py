@@ -20,10 +20,12 @@ HISTORY_END = "2026-07-04 00:00"
 def watched_live_items(log: DataFrame, symbols: DataFrame, as_of: int) -> DataFrame:
     """Live items of the given symbols at ``as_of``.
 
-    The semi join runs before the upsert (which is per symbol and
-    millisecond), so unwatched symbols never reach the shuffle.
+    The semi join runs before the upsert, so unwatched symbols never reach its
+    shuffle.  That shuffle is by symbol and millisecond even where the join had
+    to deal rows out by symbol, so a hot symbol does not stay in one task.
     """
-    return L.live_items(log.join(symbols.select("symbol").distinct(), "symbol", "left_semi"), as_of)
+    watched = log.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return L.live_items(watched.repartition("symbol", "timestamp"), as_of)
 
 
 def _inputs(spark: SparkSession, root: str):

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from support import data_dir
 from tapelake.operators import ingest as I
 
-NUMERIC = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
-DIGITS = re.compile(r"^[0-9]+$")
+NUMERIC = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\Z")
+DIGITS = re.compile(r"^[0-9]+\Z")
 
 
 def _no_dups(pairs):
@@ -89,7 +89,7 @@ def plain_parse(payload):
     if shape == 1:
         trade_id = _text(tid) if tid not in (None, 0, 0.0, "", False) and not isinstance(tid, (list, dict)) else None
     else:
-        trade_id = _text(tid) if tid is not None and _text(tid) != "" else None
+        trade_id = _text(tid)
     return (shape, _text(sym), price, qty, tm, trade_id, None)
 
 
@@ -128,6 +128,13 @@ HAND = [
     (24, '{"symbol":"A","price":1,"quantity":1,"trade_time":2,"trade_id":"0"}', (1, "A", 1.0, 1.0, 2, "0", None)),
     (25, '{"symbol":"A","price":1,"quantity":1,"trade_time":2,"trade_id":false}', (1, "A", 1.0, 1.0, 2, None, None)),
     (26, '  {"s":"A","p":" 2.5 ","q":"1e2","T":3}', (3, "A", 2.5, 100.0, 3, None, None)),
+    (27, '{"s":"A","p":"1","q":"1","T":1} trailing', (None, None, None, None, None, None, "not_json")),
+    (28, '{"s":"A","p":"1","q":"1","T":1}{"x":1}', (None, None, None, None, None, None, "not_json")),
+    (29, '{"s":"A","p":"1","q":"1","T":1},5', (None, None, None, None, None, None, "not_json")),
+    (30, '{"s":"A","p":"1","q":"1","T":1,"t":""}\n', (3, "A", 1.0, 1.0, 1, "", None)),
+    (31, '{"symbol":"A","price":1,"quantity":1,"trade_time":2,"trade_id":"[]"}', (1, "A", 1.0, 1.0, 2, "[]", None)),
+    (32, '{"symbol":"A","price":1,"quantity":1,"trade_time":2,"trade_id":[]}', (1, "A", 1.0, 1.0, 2, None, None)),
+    (33, '{"s":"A","p":"1","q":"1","T":"1782864000000\\n"}', (3, None, None, None, None, None, "bad_number")),
 ]
 
 
@@ -159,16 +166,16 @@ def test_items_rejects_and_counts(spark):
     df = spark.createDataFrame([(s, p) for s, p, _ in HAND], "seq long, payload string")
     parsed = I.parse_trade_payloads(df)
     items = {r["seq"]: r for r in I.to_speed_items(parsed).collect()}
-    assert sorted(items) == [1, 2, 3, 4, 15, 17, 22, 24, 25, 26]
+    assert sorted(items) == [1, 2, 3, 4, 15, 17, 22, 24, 25, 26, 30, 31, 32]
     assert items[1]["volume_usd"] == 200.0 and items[1]["ttl"] == 1780358400 and items[1]["trade_id"] is None
     assert items[2]["volume_usd"] == 203.0 and items[2]["ttl"] == 1780358401 and items[2]["trade_id"] == "7"
     assert items[3]["trade_id"] == "0" and items[4]["trade_id"] is None
     assert all(r["updated_at"] is not None for r in items.values())
     rej = I.rejects(parsed).collect()
-    assert len(rej) == len(HAND) - 10 and all(r["reason"] for r in rej)
+    assert len(rej) == len(HAND) - len(items) and all(r["reason"] for r in rej)
     assert any(r["payload"] is None for r in rej)
     counts = {r["reason"]: (r["messages"], r["distinct_seq"]) for r in I.reject_reason_counts(parsed).collect()}
-    assert counts == {"not_json": (5, 5), "missing_field": (3, 3), "bad_number": (8, 8)}
+    assert counts == {"not_json": (8, 8), "missing_field": (3, 3), "bad_number": (9, 9)}
 
 
 def plain_decode(data):

@@ -57,3 +57,28 @@ def test_history_replay_trims_writes_before_shuffle(spark, sf001):
     log = spark.read.parquet(f"{sf001}/speed_log.parquet")
     p = plan(L.holder_spans(log, 1782867600, 1783123200))
     assert "WindowGroupLimit" in p
+
+
+@pytest.mark.parametrize("name", ["recent_trades", "latest_trade", "recent_average_value", "liquidity_health", "vwap_deviation", "contagion_scores", "contagion_all_pairs", "live_ticker"])
+def test_expired_items_are_skipped_by_the_scan(spark, sf001, name):
+    assert "GreaterThan(ttl," in plan(JOBS[name](spark, sf001))
+
+
+def test_hot_symbol_is_spread_when_the_watchlist_is_not_broadcast(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        p = plan(JOBS["liquidity_health"](spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert any("Exchange hashpartitioning(symbol" in line and "timestamp" in line for line in p.splitlines())
+
+
+def test_latest_baselines_read_the_tape_once(spark, sf001):
+    from tapelake.operators.baselines import latest_month_baselines
+    from tapelake.operators.history import monthly_market_report
+    from tapelake.plans.common import trades
+
+    defaults = spark.read.parquet(f"{sf001}/baseline_defaults.parquet")
+    p = plan(latest_month_baselines(monthly_market_report(trades(spark, sf001)), defaults))
+    assert sum("trade_tape.parquet" in line for line in p.splitlines()) == 1
