@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_MINUTE = 60_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -52,6 +53,11 @@ def utc_hour(micros: str | Column) -> Column:
     return F.timestamp_micros(F.floor(col(micros) / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
 
 
+def utc_minute(micros: str | Column) -> Column:
+    """The instant truncated to its UTC clock minute."""
+    return F.timestamp_micros(F.floor(col(micros) / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE))
+
+
 def whole_seconds(micros: str | Column) -> Column:
     """The instant truncated to whole seconds (toward negative infinity)."""
     return F.timestamp_seconds(F.floor(col(micros) / F.lit(1_000_000)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import symbol_from_file, utc_date, utc_hour, utc_month, whole_seconds
+from tapelake.functions.columns import is_finite, stage_small, symbol_from_file, utc_date, utc_hour, utc_month, whole_seconds
 from tapelake.operators.topn import top_n_per_group
 
 # ts * 10^20 + (trade_id + 2^63 + 1), with a NULL id as 0, orders rows by
@@ -27,14 +27,15 @@ def _order_key(micros: str, trade_id: str):
     return (ts + tid).cast("decimal(38,0)")
 
 
-def enrich_trades(rows: DataFrame) -> DataFrame:
+def enrich_trades(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trade rows (``file_name`` plus the file's columns) with symbol, event time, calendar keys and value.
 
     ``ts`` keeps microseconds; ``trade_month`` and ``hour`` are UTC.  Every
     derived column is NULL when its inputs are.  ``trade_time`` (epoch
-    microseconds) is kept for ordering inside a month.
+    microseconds) is kept for ordering inside a month; columns in ``keep`` stay too.
     """
     return rows.select(
+        *keep,
         symbol_from_file("file_name").alias("symbol"),
         "trade_id",
         "price",
@@ -216,25 +217,70 @@ def watchlist_trades(trades: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
+def daily_closes(trades: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: the price of its last trade at a finite price above 0.
+
+    The last trade has the largest time, then trade id (NULL lowest), then
+    price.  The first aggregate finds each day's last (time, id), the second
+    its price, so both hash fixed-width values and no trade is sorted.
+    """
+    usable = F.col("trade_time").isNotNull() & is_finite("price") & (F.col("price") > 0)
+    rows = trades.filter(usable).select(
+        "symbol", utc_date("trade_time").alias("day"), _order_key("trade_time", "trade_id").alias("_order"), "price"
+    )
+    last = stage_small(rows.groupBy("symbol", "day").agg(F.max("_order").alias("_order")), 1_000_000)
+    return rows.join(last, ["symbol", "day", "_order"]).groupBy("symbol", "day").agg(F.max("price").alias("close"))
+
+
+def daily_returns(closes: DataFrame) -> DataFrame:
+    """Logarithm of a day's close over the previous calendar day's; days without both have no row."""
+    w = Window.partitionBy("symbol").orderBy("day")
+    before = closes.withColumn("_day", F.lag("day").over(w)).withColumn("_close", F.lag("close").over(w))
+    return before.filter(F.date_add("_day", 1) == F.col("day")).select(
+        "symbol", "day", F.ln(F.col("close") / F.col("_close")).alias("ret")
+    )
+
+
+def return_correlation(returns: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair: days on which both symbols have a return, and the Pearson correlation over those days.
+
+    The correlation is NULL with fewer than two days or a symbol whose returns are all equal.
+    """
+    a = returns.select(F.col("symbol").alias("symbol_a"), "day", F.col("ret").alias("_a"))
+    b = returns.select(F.col("symbol").alias("symbol_b"), "day", F.col("ret").alias("_b"))
+    varied = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    stats = pairs.join(a, "symbol_a").join(b, ["symbol_b", "day"]).groupBy("pair").agg(
+        F.count(F.lit(1)).alias("_days"), F.when(varied, F.corr("_a", "_b")).alias("correlation")
+    )
+    return pairs.select("pair").join(stats, "pair", "left").select(
+        "pair", F.coalesce("_days", F.lit(0)).alias("days"), "correlation"
+    )
+
+
 # ---------------------------------------------------------------------------
 # One pass for many views: an hourly rollup and views derived from it.
 # ---------------------------------------------------------------------------
 
 
 def hourly_rollup(trades: DataFrame) -> DataFrame:
-    """Per (symbol, hour): the partial statistics every batch view can be merged from.
+    """Per (symbol, hour): the partial statistics every batch view can be merged from."""
+    return partial_stats(trades, ["symbol", "hour"])
+
+
+def partial_stats(trades: DataFrame, by: list[str]) -> DataFrame:
+    """Per group: partial statistics that merge into the monthly and per-symbol views.
 
     Counts, sums, extremes, open/close with their order keys, and for price
     and value the mean and the sum of squared deviations (``m2``), which merge
-    exactly across hours.  The input is aggregated once, with partial
+    exactly across groups.  The input is aggregated once, with partial
     aggregation before the shuffle; everything after runs on this table,
-    whose size is symbols x hours.
+    whose size is the number of groups.
     """
     keyed = trades.select(
-        "symbol", "hour", "price", "quantity", "trade_value",
+        *by, "price", "quantity", "trade_value",
         _order_key("trade_time", "trade_id").alias("_order"),
     )
-    return keyed.groupBy("symbol", "hour").agg(
+    return keyed.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("_order").alias("open_key"),
         F.min_by("price", "_order").alias("open"),
@@ -264,9 +310,13 @@ def _merged_m2(prefix: str, group: list[str]):
 
 def monthly_from_hourly(hourly: DataFrame) -> DataFrame:
     """The columns of :func:`monthly_stats`, merged from :func:`hourly_rollup`."""
-    h = hourly.withColumn("trade_month", utc_month(F.unix_micros("hour")))
+    return merge_months(hourly.withColumn("trade_month", utc_month(F.unix_micros("hour"))))
+
+
+def merge_months(parts: DataFrame) -> DataFrame:
+    """The columns of :func:`monthly_stats` from :func:`partial_stats` whose groups each lie in one month."""
     group = ["symbol", "trade_month"]
-    h = h.withColumn("_pd", _merged_m2("p", group)).withColumn("_vd", _merged_m2("v", group))
+    h = parts.withColumn("_pd", _merged_m2("p", group)).withColumn("_vd", _merged_m2("v", group))
 
     def sample_var(dev: str, count: str):
         return F.when(F.sum(count) >= 2, F.sum(dev) / (F.sum(count) - 1))

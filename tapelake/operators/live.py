@@ -140,7 +140,7 @@ def rolling_metrics(items: DataFrame, size: str = "5 minutes", slide: str = "1 m
     )
 
 
-def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: int = 3600) -> DataFrame:
+def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds: int = 3600, newest: int | None = None) -> DataFrame:
     """For each write, the grid points (epoch seconds) at which the store held it.
 
     At as-of ``h`` the store holds, per (symbol, timestamp), the write with the
@@ -151,6 +151,12 @@ def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds:
     capped by its expiry.  Window functions run per (symbol, timestamp), so a
     hot symbol is spread over many tasks.  Returns the item columns plus
     ``_from`` and ``_to``; only writes that hold at some grid point remain.
+
+    With ``newest``, only what can be among a symbol's ``newest`` items at some
+    grid point is kept.  Of the keys that first show at one grid point, the
+    newer ones outlive the older, because expiry follows from event time; so
+    all but the ``newest`` of them never count.  The result is then bounded by
+    symbols and grid points instead of growing with the log.
     """
     key = ["symbol", "timestamp"]
     rank_key = F.struct("seq", "updated_at")
@@ -167,8 +173,9 @@ def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds:
     # before the shuffle) leaves at most one row per key and grid point, so a
     # key written very often never lands whole in one task.
     per_point = Window.partitionBy(*key, "_from").orderBy(F.col("seq").desc(), F.col("updated_at").desc())
+    on_grid = log.filter((F.col("updated_at") <= F.timestamp_seconds(F.lit(end_epoch))) & (F.col("ttl") > start))
     best = (
-        log.withColumn("_from", first_point.cast("bigint"))
+        on_grid.withColumn("_from", first_point.cast("bigint"))
         .withColumn("_r", F.row_number().over(per_point))
         .filter(F.col("_r") == 1)
         .drop("_r")
@@ -183,7 +190,13 @@ def holder_spans(log: DataFrame, start_epoch: int, end_epoch: int, step_seconds:
         last_live,
         F.lit(end_epoch).cast("bigint"),
     ).cast("bigint")
-    spans = holders.withColumn("_to", upper).filter(F.col("_from") <= F.col("_to"))
+    spans = holders.withColumn("_to", upper)
+    if newest is not None:
+        spans = spans.withColumn("_first", F.min("_from").over(Window.partitionBy(*key)))
+    spans = spans.filter(F.col("_from") <= F.col("_to"))
+    if newest is not None:
+        by_first = Window.partitionBy("symbol", "_first").orderBy(F.col("timestamp").desc())
+        spans = spans.withColumn("_r", F.dense_rank().over(by_first)).filter(F.col("_r") <= newest)
     return spans.select(*SPEED_ITEM_COLUMNS, "_from", "_to")
 
 

@@ -12,7 +12,7 @@ to the watchlist, so the joins run on tables sized by the number of symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapelake.functions.columns import clamp, iso_utc_text, round_half_up
@@ -79,6 +79,24 @@ def liquidity_health(recent_means: DataFrame, watchlist: DataFrame, baselines: D
     return classify_liquidity(joined).select(*by, "symbol", "ratio", "status", "badge", "historical_baseline")
 
 
+def liquidity_incidents(history: DataFrame, step_seconds: int = 3600) -> DataFrame:
+    """Each unbroken run of 'Liquidity Crisis' points of a symbol: start, end, length and lowest ratio.
+
+    ``history`` is :func:`liquidity_health` on a grid of ``as_of`` moments
+    ``step_seconds`` apart.  Within a run the grid number and the row number
+    rise together, so their difference names the run.
+    """
+    w = Window.partitionBy("symbol").orderBy("as_of")
+    point = F.floor(F.unix_seconds("as_of") / F.lit(step_seconds))
+    crisis = history.filter(F.col("status") == LIQUIDITY_LOW[0]).withColumn("_run", point - F.row_number().over(w))
+    return crisis.groupBy("symbol", "_run").agg(
+        F.min("as_of").alias("started_at"),
+        F.max("as_of").alias("ended_at"),
+        F.count(F.lit(1)).alias("hours"),
+        F.min("ratio").alias("lowest_ratio"),
+    ).drop("_run")
+
+
 def vwap_deviation(latest: DataFrame, baselines: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per symbol with a live item: latest price, baseline VWAP (the price when missing), |price - vwap| / vwap."""
     by = by or []

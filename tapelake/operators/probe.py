@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import round_half_up
+from tapelake.functions.columns import round_half_up, utc_minute
 
 # ISO-8601 date and time with a UTC offset, e.g. 2026-07-01T02:16:10.608000+00:00
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
@@ -15,7 +15,7 @@ def successful_requests(requests: DataFrame) -> DataFrame:
     """Requests that succeeded with a duration, each request id once (repeated log lines are one request)."""
     return (
         requests.filter(F.col("ok") & F.col("duration_ms").isNotNull())
-        .select("request_id", "endpoint", "duration_ms")
+        .select("request_id", "started_at", "endpoint", "duration_ms")
         .dropDuplicates(["request_id"])
     )
 
@@ -52,6 +52,22 @@ def latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFram
     )
 
 
+def latency_by_ingest_rate(requests: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per UTC minute with a successful request: its count and mean duration, and how fast messages arrived.
+
+    Every delivered message counts towards the rate, usable or not.  Both
+    sides are aggregated to minutes before they are joined.
+    """
+    asked = successful_requests(requests).groupBy(utc_minute(F.unix_micros("started_at")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"), F.avg("duration_ms").alias("mean_ms")
+    )
+    arrived = messages.groupBy(utc_minute(F.unix_micros("arrival_time")).alias("minute")).agg(F.count(F.lit(1)).alias("_n"))
+    n = F.coalesce(F.col("_n"), F.lit(0))
+    return asked.filter(F.col("minute").isNotNull()).join(arrived, "minute", "left").select(
+        "minute", "requests", "mean_ms", n.alias("messages"), (n / F.lit(60.0)).alias("records_per_second")
+    )
+
+
 def observation_ages(observations: DataFrame) -> DataFrame:
     """Observations whose ticker time parses as ISO-8601 with an offset, with ``age_ms`` >= 0."""
     text = F.col("timestamp")

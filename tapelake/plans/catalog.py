@@ -32,8 +32,10 @@ JOBS = {
     "duplicate_trades": H.duplicate_trades_job,
     "batch_views_job": H.batch_views_job,
     "baseline_refresh_job": H.baseline_refresh_job,
+    "monthly_update_job": H.monthly_update_job,
     "baselines_for_month": H.baselines_for_month_job,
     "batch_trends": H.batch_trends_job,
+    "return_correlation": H.return_correlation_job,
     # live ingest
     "parse_trade_payloads": I.parse_trade_payloads_job,
     "build_speed_items": I.build_speed_items_job,
@@ -63,15 +65,19 @@ JOBS = {
     "contagion_all_pairs": S.contagion_all_pairs_job,
     "live_ticker": S.live_ticker_job,
     "dashboard_snapshot_job": S.dashboard_snapshot_job,
+    "live_dashboard_job": S.live_dashboard_job,
     "liquidity_health_history": S.liquidity_health_history_job,
+    "liquidity_incidents": S.liquidity_incidents_job,
     "contagion_history": S.contagion_history_job,
     # probe logs
     "ticker_freshness": R.ticker_freshness_job,
     "latency_summary": R.latency_summary_job,
     "latency_percentiles": R.latency_percentiles_job,
+    "latency_by_ingest_rate": R.latency_by_ingest_rate_job,
     "benchmark_report_job": R.benchmark_report_job,
     # streaming
     "speed_ingest_stream": SP.speed_ingest_stream_job,
+    "producer_to_store_stream": SP.producer_to_store_stream_job,
     "ingest_counts_stream": SP.ingest_counts_stream_job,
     "recent_trades_stream": RC.recent_trades_stream_job,
     "rolling_trade_metrics_append": RO.rolling_trade_metrics_append_job,

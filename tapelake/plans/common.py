@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tapelake.operators.history import enrich_trades
-from tapelake.session import shared_dir
+from tapelake.session import fresh_dir, shared_dir
 from tapelake.sources.tables import read_table
 from tapelake.sources.trade_files import read_trade_tape
 
@@ -23,6 +23,15 @@ def job_dir(spark: SparkSession, job: str, root: str) -> str:
     return shared_dir(spark, "tapelake", job, tag)
 
 
+def stream_dir(spark: SparkSession, job: str) -> str:
+    """A new output folder for one run of a stream job.
+
+    A stream's checkpoint remembers which files it has read, so a run that is
+    not meant to resume an earlier one needs a folder of its own.
+    """
+    return fresh_dir(spark, "tapelake", job)
+
+
 def trades(spark: SparkSession, root: str) -> DataFrame:
     """Enriched historical trades from ``trade_tape``."""
     return enrich_trades(read_trade_tape(spark, root))

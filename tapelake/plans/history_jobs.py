@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -12,10 +13,12 @@ from tapelake.operators import baselines as B
 from tapelake.operators import history as H
 from tapelake.operators import quality as Q
 from tapelake.plans.common import job_dir, month_bounds_micros, table, trades
-from tapelake.functions.columns import symbol_from_file
+from tapelake.functions.columns import stage_small, symbol_from_file
 from tapelake.schemas import TRADE_COLUMNS
+from tapelake.session import fresh_dir
 from tapelake.sources.sinks import rows_table, write_parquet, write_views
-from tapelake.sources.trade_files import read_trade_csv, read_trade_tape, trade_rows
+from tapelake.sources.streams import complete_names
+from tapelake.sources.trade_files import read_trade_csv, read_trade_tape, tag_symbol, trade_rows
 
 
 def read_trade_tape_job(spark: SparkSession, root: str) -> DataFrame:
@@ -180,5 +183,68 @@ def baselines_for_month_job(spark: SparkSession, root: str, month: str = "2026-0
     return B.month_baselines(monthly, table(spark, root, "baseline_defaults"), month, symbols)
 
 
+def _stored_parts(spark: SparkSession, store: str) -> DataFrame | None:
+    loads = [f"{store}/loads/{n}" for n in complete_names(spark, f"{store}/loads")]
+    return spark.read.parquet(*loads) if loads else None
+
+
+def update_monthly_views(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
+    """Bring the monthly views under ``store`` up to date with trade files and report the months they touch.
+
+    The store keeps mergeable statistics per file, symbol and month
+    (``loads``), and the views merged from them (``views``, one folder per
+    month).  Only files it does not hold yet are aggregated, so loading a file
+    again changes nothing; a corrected file needs a new name.  Only the months
+    that the given files touch are rewritten.  A load counts once its write
+    has finished, and a repeated call completes one that was cut short.
+    Returns the report rows with ``added_trades``, the trades from these files.
+    """
+    files = rows.select("file_name").distinct().withColumnRenamed("file_name", "_file")
+    held = _stored_parts(spark, store)
+    if held is not None:
+        known = held.select(F.col("file_name").alias("_known")).distinct()
+        fresh = rows.join(known, F.col("file_name").eqNullSafe(F.col("_known")), "left_anti")
+    else:
+        fresh = rows
+    timed = H.enrich_trades(fresh, keep=("file_name",)).filter(F.col("trade_time").isNotNull())
+    write_parquet(H.partial_stats(timed, ["file_name", "symbol", "trade_month"]), f"{store}/loads/{uuid.uuid4().hex}")
+
+    parts = _stored_parts(spark, store)
+    given = parts.join(files, F.col("file_name").eqNullSafe(F.col("_file")), "left_semi")
+    added = stage_small(given.groupBy("symbol", "trade_month").agg(F.sum("n").alias("added_trades")))
+    months = added.select("trade_month").distinct()
+    views = H.merge_months(parts.join(months, "trade_month", "left_semi")).select(*H.MARKET_REPORT_COLUMNS)
+    (
+        views.repartition("trade_month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("trade_month")
+        .parquet(f"{store}/views")
+    )
+    report = spark.read.schema(views.schema).parquet(f"{store}/views").join(added, ["symbol", "trade_month"])
+    return report.select("symbol", "trade_month", "added_trades", *H.MARKET_REPORT_COLUMNS[2:])
+
+
+def monthly_update_job(spark: SparkSession, root: str, out_dir: str | None = None, arrived: str = "trades-2026-06") -> DataFrame:
+    """Add the files whose name contains ``arrived`` to the stored monthly views and report the months they changed.
+
+    A store that does not exist yet is first built from all other files.
+    """
+    store = out_dir or fresh_dir(spark, "tapelake", "monthly_views")
+    tape = read_trade_tape(spark, root)
+    new = F.coalesce(F.col("file_name").contains(arrived), F.lit(False))
+    if _stored_parts(spark, store) is None:
+        update_monthly_views(spark, tape.filter(~new), store)
+    return update_monthly_views(spark, tape.filter(new), store)
+
+
+def return_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    """How the daily returns of each watched pair moved together over the whole history."""
+    pairs = table(spark, root, "watch_pairs")
+    symbols = pairs.select(F.explode(F.array("symbol_a", "symbol_b")).alias("symbol")).distinct()
+    watched = tag_symbol(read_trade_tape(spark, root)).join(symbols, "symbol", "left_semi")
+    return H.return_correlation(H.daily_returns(H.daily_closes(watched)), pairs)
+
+
 def batch_trends_job(spark: SparkSession, root: str) -> DataFrame:
     return B.batch_trends(table(spark, root, "watchlist"), table(spark, root, "baseline_defaults"))

@@ -21,6 +21,11 @@ def latency_percentiles_job(spark: SparkSession, root: str) -> DataFrame:
     return R.latency_percentiles(table(spark, root, "api_requests"))
 
 
+def latency_by_ingest_rate_job(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot response time per minute against the rate at which live messages arrived."""
+    return R.latency_by_ingest_rate(table(spark, root, "api_requests"), table(spark, root, "feed_messages", ["arrival_time"]))
+
+
 def benchmark_report_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """One report row, also written as one JSON document to ``<out_dir>/report``."""
     out = out_dir or job_dir(spark, "benchmark_report", root)

@@ -9,9 +9,13 @@ from tapelake.functions.columns import stage, stage_small
 from tapelake.operators import live as L
 from tapelake.operators import panels as P
 from tapelake.operators.baselines import batch_trends
-from tapelake.plans.common import DEFAULT_AS_OF, epoch_seconds, job_dir, table
-from tapelake.schemas import SPEED_ITEM_COLUMNS
+from tapelake.plans.common import DEFAULT_AS_OF, epoch_seconds, job_dir, stream_dir, table
+from tapelake.plans.history_jobs import baseline_refresh_job
+from tapelake.plans.live_jobs import compact_log
+from tapelake.schemas import FEED_MESSAGE_SCHEMA, SPEED_ITEM_COLUMNS
 from tapelake.sources.sinks import write_parquet
+from tapelake.sources.streams import read_table_stream
+from tapelake.streaming.speed import start_speed_ingest
 
 HISTORY_START = "2026-07-01 01:00"
 HISTORY_END = "2026-07-04 00:00"
@@ -96,6 +100,34 @@ def dashboard_snapshot_job(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/snapshot")
 
 
+def live_dashboard_job(spark: SparkSession, root: str, out_dir: str | None = None, as_of: int = DEFAULT_AS_OF) -> DataFrame:
+    """From live messages and trade history to the panels, in one run.
+
+    Messages stream into the item log (rejects are kept with their reason),
+    the log is compacted to the items live at ``as_of``, history becomes the
+    baselines, and the panels compare the two.  All four are exported as one
+    JSON document (``<out_dir>/snapshot``); the scored ones are returned.
+    """
+    out = out_dir or stream_dir(spark, "live_dashboard")
+    messages = read_table_stream(spark, root, "feed_messages", FEED_MESSAGE_SCHEMA)
+    start_speed_ingest(messages, out).awaitTermination()
+    stored = spark.read.parquet(f"{out}/speed_log").select(*SPEED_ITEM_COLUMNS)
+    items = compact_log(spark, stored, f"{out}/compacted", as_of)
+    baselines = baseline_refresh_job(spark, root, out)
+    health, stress, ticker, trends = panels(items, table(spark, root, "watchlist"), table(spark, root, "watch_pairs"), baselines, as_of)
+    write_parquet(P.snapshot_document(health, stress, ticker, trends).coalesce(1), f"{out}/snapshot")
+
+    def scored(panel: DataFrame, title: str, name: str, score: str) -> DataFrame:
+        return panel.select(F.lit(title).alias("panel"), F.col(name).alias("name"), F.col(score).alias("score"), "status", "badge")
+
+    return scored(health, "liquidity_health", "symbol", "ratio").unionByName(scored(stress, "contagion", "pair", "correlation"))
+
+
+def liquidity_incidents_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each watched symbol's liquidity crises began and ended, and how deep they went."""
+    return P.liquidity_incidents(liquidity_health_history_job(spark, root))
+
+
 def _grid(df: DataFrame, start: int, end: int, step: int = 3600) -> DataFrame:
     """Each row of a small dimension table repeated at every as-of point of the grid."""
     return df.withColumn("as_of", F.explode(F.sequence(F.lit(start), F.lit(end), F.lit(step)))).withColumn(
@@ -109,7 +141,7 @@ def liquidity_health_history_job(
     """Liquidity health of every watched symbol at each hour, as the store stood then."""
     log, watchlist, baselines = _inputs(spark, root)
     lo, hi = epoch_seconds(start), epoch_seconds(end)
-    spans = stage(L.holder_spans(log.join(watchlist.select("symbol"), "symbol", "left_semi"), lo, hi))
+    spans = stage(L.holder_spans(log.join(watchlist.select("symbol"), "symbol", "left_semi"), lo, hi, newest=n))
     newest = L.newest_per_point(L.expand_spans(spans), n)
     means = newest.groupBy("as_of", "symbol").agg((F.sum("volume_usd") / F.count(F.lit(1))).alias("mean_value"))
     return P.liquidity_health(means, _grid(watchlist, lo, hi), baselines, by=["as_of"])
@@ -120,7 +152,7 @@ def contagion_history_job(spark: SparkSession, root: str, start: str = HISTORY_S
     log, _, baselines = _inputs(spark, root)
     pairs = table(spark, root, "watch_pairs")
     lo, hi = epoch_seconds(start), epoch_seconds(end)
-    spans = stage(L.holder_spans(log.join(_pair_symbols(pairs).distinct(), "symbol", "left_semi"), lo, hi))
+    spans = stage(L.holder_spans(log.join(_pair_symbols(pairs).distinct(), "symbol", "left_semi"), lo, hi, newest=1))
     latest = L.newest_per_point(L.expand_spans(spans), 1)
     dev = P.vwap_deviation(latest, baselines, by=["as_of"])
     return P.contagion(_grid(pairs, lo, hi), dev, by=["as_of"])

@@ -50,16 +50,17 @@ def rows_table(spark: SparkSession, rows: dict[str, int], order: list[str] | Non
     return spark.createDataFrame([(n, int(rows[n])) for n in names], "view string, rows bigint")
 
 
-def publish_records(records: DataFrame, target: str, fmt: str = "json", options: dict[str, str] | None = None, mode: str = "append") -> None:
+def publish_records(records: DataFrame, target: str, fmt: str = "json", options: dict[str, str] | None = None, mode: str = "append", carry: tuple[str, ...] = ()) -> None:
     """Publish ``key``/``value`` records.
 
     With ``fmt='kafka'`` the records go to a topic (``options`` carries
     ``kafka.bootstrap.servers`` and ``topic``) and the broker partitions them by
     key.  Any file format writes the records under ``target`` instead, after
-    those already there or, with ``mode="overwrite"``, in their place.
+    those already there or, with ``mode="overwrite"``, in their place.  Files
+    also hold the columns in ``carry``, such as a sequence number, since they
+    keep no order of their own as a broker does.
     """
-    writer = records.select("key", "value").write.options(**(options or {}))
     if fmt == "kafka":
-        writer.format("kafka").save()
+        records.select("key", "value").write.options(**(options or {})).format("kafka").save()
     else:
-        writer.mode(mode).format(fmt).save(target)
+        records.select("key", "value", *carry).write.options(**(options or {})).mode(mode).format(fmt).save(target)

@@ -27,12 +27,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def complete_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the datasets directly under ``path`` whose write finished (they hold ``_SUCCESS``)."""
+    return [n for n in list_names(spark, path) if "_SUCCESS" in list_names(spark, f"{path}/{n}")]
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created (callers only pass folders they made in the same run)."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
 
 
+def read_stream(
+    spark: SparkSession,
+    fmt: str,
+    schema: StructType | str | None = None,
+    options: dict[str, str] | None = None,
+    path: str | None = None,
+) -> DataFrame:
+    """Stream any source that Spark has a reader for.
+
+    File formats need ``path`` and ``schema``; a broker such as ``kafka`` takes
+    its address and topic as ``options`` and brings its own schema.
+    """
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path) if path else reader.load()
+
+
 def read_table_stream(
     spark: SparkSession, root: str, name: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -43,9 +66,7 @@ def read_table_stream(
     (the file source needs a folder).
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(schema).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
     if is_dir(spark, path):
-        return reader.load(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").load(root.rstrip("/"))
+        return read_stream(spark, "parquet", schema, options, path)
+    return read_stream(spark, "parquet", schema, options | {"pathGlobFilter": f"{name}.parquet"}, root.rstrip("/"))

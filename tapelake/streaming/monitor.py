@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapelake.operators import panels as P
 from tapelake.operators.baselines import batch_trends
 from tapelake.operators.live import DEFAULT_RECENT, recent_items
-from tapelake.plans.common import job_dir, table
+from tapelake.plans.common import stream_dir, table
 from tapelake.schemas import SPEED_ITEM_SCHEMA
 from tapelake.sources.sinks import write_parquet
 from tapelake.sources.streams import read_table_stream
@@ -52,7 +52,7 @@ def start_monitor(items: DataFrame, watchlist: DataFrame, pairs: DataFrame, base
 
 def monitor_stream_job(spark: SparkSession, root: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream ``speed_log`` through the monitor and return one snapshot row per micro-batch."""
-    out = out_dir or job_dir(spark, "monitor_stream", root)
+    out = out_dir or stream_dir(spark, "monitor_stream")
     stream = read_table_stream(spark, root, "speed_log", SPEED_ITEM_SCHEMA, max_files)
     q = start_monitor(
         stream, table(spark, root, "watchlist"), table(spark, root, "watch_pairs"), table(spark, root, "baseline_defaults"), out

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapelake.operators.live import DEFAULT_RECENT, expire_items, recent_items, upsert_latest
-from tapelake.plans.common import job_dir
+from tapelake.plans.common import stream_dir
 from tapelake.schemas import SPEED_ITEM_COLUMNS, SPEED_ITEM_SCHEMA
 from tapelake.sources.sinks import write_parquet
-from tapelake.sources.streams import list_names, read_table_stream, remove
+from tapelake.sources.streams import complete_names, read_table_stream, remove
 
 _PREFIX = "v="
 
@@ -31,7 +31,7 @@ def _version_path(state_dir: str, batch_id: int) -> str:
 def previous_version(spark: SparkSession, state_dir: str, batch_id: int) -> str | None:
     """The newest complete state version written before ``batch_id``."""
     versions = sorted(
-        int(n[len(_PREFIX):]) for n in list_names(spark, state_dir) if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()
+        int(n[len(_PREFIX):]) for n in complete_names(spark, state_dir) if n.startswith(_PREFIX) and n[len(_PREFIX):].isdigit()
     )
     older = [v for v in versions if v < batch_id]
     return _version_path(state_dir, older[-1]) if older else None
@@ -109,7 +109,7 @@ def recent_trades_stream_job(
     spark: SparkSession, root: str, out_dir: str | None = None, n: int = DEFAULT_RECENT, max_files: int | None = None
 ) -> DataFrame:
     """Stream ``speed_log`` through the newest-``n`` state and return the final ranking."""
-    out = out_dir or job_dir(spark, "recent_trades_stream", root)
+    out = out_dir or stream_dir(spark, "recent_trades_stream")
     stream = read_table_stream(spark, root, "speed_log", SPEED_ITEM_SCHEMA, max_files)
     start_recent_items(stream, out, n).awaitTermination()
     return current_recent(spark, out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapelake.operators.live import rolling_metrics
-from tapelake.plans.common import job_dir
+from tapelake.plans.common import stream_dir
 from tapelake.schemas import SPEED_ITEM_SCHEMA
 from tapelake.sources.streams import read_table_stream
 
@@ -15,14 +15,17 @@ from tapelake.sources.streams import read_table_stream
 def windowed_items(items: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     """Items with an event-time column and a watermark ``lateness`` behind the latest event.
 
-    Each (symbol, millisecond) counts once: the first write seen within the
-    watermark (later writes of the same key are dropped, since an emitted
-    window cannot be revised).
+    Each (symbol, millisecond) counts once, as its latest write: writes are
+    held until the watermark passes their event time, so the outcome does not
+    depend on how they were spread over tasks or micro-batches.
     """
+    latest = F.max_by(F.struct("quantity", "volume_usd"), F.struct("seq", "updated_at"))
     return (
         items.withColumn("event_time", F.timestamp_millis("timestamp"))
         .withWatermark("event_time", lateness)
-        .dropDuplicatesWithinWatermark(["symbol", "timestamp"])
+        .groupBy("symbol", "event_time")
+        .agg(latest.alias("_item"))
+        .select("symbol", "event_time", "_item.quantity", "_item.volume_usd")
     )
 
 
@@ -44,7 +47,7 @@ def rolling_trade_metrics_append_job(spark: SparkSession, root: str, out_dir: st
     Windows still open when the input is exhausted (within the lateness
     allowance of the latest event) are held back, as append mode requires.
     """
-    out = out_dir or job_dir(spark, "rolling_trade_metrics_append", root)
+    out = out_dir or stream_dir(spark, "rolling_trade_metrics_append")
     stream = read_table_stream(spark, root, "speed_log", SPEED_ITEM_SCHEMA, max_files)
     start_rolling_append(stream, out).awaitTermination()
     return spark.read.parquet(f"{out}/windows")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.operators.ingest import ITEM_COLUMNS, parse_trade_payloads, rejects, to_speed_items
+from tapelake.operators.ingest import ITEM_COLUMNS, parse_trade_payloads, publishable_records, rejects, to_speed_items
 from tapelake.operators.live import upsert_latest
-from tapelake.plans.common import job_dir
+from tapelake.plans.common import stream_dir
 from tapelake.schemas import FEED_MESSAGE_SCHEMA
-from tapelake.sources.sinks import write_parquet
-from tapelake.sources.streams import read_table_stream
+from tapelake.sources.sinks import publish_records, write_parquet
+from tapelake.sources.streams import read_stream, read_table_stream
+from tapelake.sources.tables import read_table
 
 
 def ingest_batch(out_dir: str):
@@ -49,6 +50,36 @@ def start_speed_ingest(messages: DataFrame, out_dir: str, available_now: bool =
     return writer.start()
 
 
+def record_items(records: DataFrame) -> DataFrame:
+    """Published ``seq, value`` records as stored items, stamped with the processing time."""
+    trade = F.from_json("value", "symbol string, price double, quantity double, trade_time bigint")
+    parsed = records.select("seq", trade.alias("_t")).select(
+        "seq", "_t.*", F.lit(None).cast("string").alias("trade_id"), F.lit(None).cast("string").alias("reason")
+    )
+    return to_speed_items(parsed)
+
+
+def start_record_store(records: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Store a stream of published records under ``<out_dir>/speed_log``, one folder per micro-batch."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(record_items(batch), f"{out_dir}/speed_log/batch_id={batch_id}")
+
+    writer = records.writeStream.foreachBatch(run).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def producer_to_store_stream_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Publish exchange messages as trade records, read the records back as a stream and store their items."""
+    out = out_dir or stream_dir(spark, "producer_to_store")
+    records = publishable_records(read_table(spark, root, "feed_messages", ["seq", "payload"]))
+    publish_records(records, f"{out}/trades", mode="overwrite", carry=("seq",))
+    published = read_stream(spark, "json", "key string, value string, seq bigint", path=f"{out}/trades")
+    start_record_store(published, out).awaitTermination()
+    return stored_items(spark, out)
+
+
 def stored_items(spark: SparkSession, out_dir: str) -> DataFrame:
     """The speed table: the appended log upserted to the latest write per symbol and millisecond."""
     log = spark.read.parquet(f"{out_dir}/speed_log")
@@ -57,7 +88,7 @@ def stored_items(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def speed_ingest_stream_job(spark: SparkSession, root: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
     """Run the ingest stream over ``feed_messages`` until caught up and return the speed table."""
-    out = out_dir or job_dir(spark, "speed_ingest_stream", root)
+    out = out_dir or stream_dir(spark, "speed_ingest_stream")
     stream = read_table_stream(spark, root, "feed_messages", FEED_MESSAGE_SCHEMA, max_files)
     start_speed_ingest(stream, out).awaitTermination()
     return stored_items(spark, out)
@@ -91,7 +122,7 @@ def latest_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def ingest_counts_stream_job(spark: SparkSession, root: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
-    out = out_dir or job_dir(spark, "ingest_counts_stream", root)
+    out = out_dir or stream_dir(spark, "ingest_counts_stream")
     stream = read_table_stream(spark, root, "feed_messages", FEED_MESSAGE_SCHEMA, max_files)
     start_ingest_totals(stream, out).awaitTermination()
     return latest_totals(spark, out)

@@ -81,6 +81,22 @@ def test_item_hours_matches_replay(spark, scale):
         assert got.get(h, {}) == keys, h
 
 
+@pytest.mark.parametrize("n", [1, 3])
+def test_trimmed_replay_keeps_the_newest_items(spark, n):
+    path = os.path.join(data_dir("sf0.001"), "speed_log.parquet")
+    start, end = 1782867600, 1783123200
+    spans = L.holder_spans(spark.read.parquet(path), start, end, newest=n)
+    got = {}
+    for r in L.newest_per_point(L.expand_spans(spans), n).collect():
+        h = int(r["as_of"].replace(tzinfo=dt.timezone.utc).timestamp())
+        got.setdefault(h, set()).add((r["symbol"], r["timestamp"], r["seq"]))
+    for h, held in brute_force_hours(pq.read_table(path).to_pylist(), start, end).items():
+        newest = {}
+        for (symbol, ms), seq in sorted(held.items(), key=lambda kv: kv[0][1], reverse=True):
+            newest.setdefault(symbol, []).append((symbol, ms, seq))
+        assert got.get(h, set()) == {x for items in newest.values() for x in items[:n]}, h
+
+
 def test_collisions_and_lag(spark):
     rows = [
         item(1, "A", 5000, 1, 1, written_s=10),

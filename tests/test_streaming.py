@@ -1,15 +1,18 @@
 """Streaming queries equal their batch counterparts, across micro-batches and restarts."""
 
+import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from tapelake.operators import ingest as I
 from tapelake.operators import live as L
 from tapelake.operators import panels as P
-from tapelake.schemas import FEED_MESSAGE_SCHEMA, SPEED_ITEM_SCHEMA
+from tapelake.plans import serving_jobs
+from tapelake.schemas import BASELINE_SCHEMA, FEED_MESSAGE_SCHEMA, SPEED_ITEM_SCHEMA, WATCH_PAIR_SCHEMA, WATCHLIST_SCHEMA
 from tapelake.sources.streams import read_table_stream
 from tapelake.streaming import monitor, recent, rolling, speed
 
@@ -96,12 +99,89 @@ def test_monitor_stream_final_panels(spark, sf001):
     assert {k: v["status"] for k, v in last["liquidity_health"].items()} == want
 
 
-def test_rolling_append_emits_closed_windows(spark, sf001):
-    root, folder = split_table(spark, sf001, "speed_log", 2)
-    out = tempfile.mkdtemp(prefix="rolling-")
-    rolling.start_rolling_append(read_table_stream(spark, root, "speed_log", SPEED_ITEM_SCHEMA, 1), out).awaitTermination()
-    emitted = {(r["symbol"], r["window_start"]): r["trades"] for r in spark.read.parquet(f"{out}/windows").collect()}
-    complete = {(r["symbol"], r["window_start"]): r["trades"]
-                for r in L.rolling_metrics(L.upsert_latest(spark.read.parquet(folder))).collect()}
-    assert emitted and set(emitted) <= set(complete)
-    assert all(emitted[k] <= complete[k] for k in emitted)
+def test_rolling_append_counts_each_key_by_its_latest_write(spark):
+    """Two writes of one millisecond give the same windows in one micro-batch and in two."""
+    t0 = 1_782_864_000_000
+    early = [(1, "A", t0, 10.0, 1.0, 10.0), (3, "A", t0 + 1000, 10.0, 2.0, 20.0)]
+    late = [(2, "A", t0, 10.0, 4.0, 40.0), (4, "A", t0 + 3_600_000, 10.0, 1.0, 10.0)]
+
+    def emitted(batches):
+        root = tempfile.mkdtemp(prefix="rolling-src-")
+        for batch in batches:
+            rows_ = [(*r, dt.datetime(2026, 7, 1), r[2] // 1000 + 86400, None) for r in batch]
+            spark.createDataFrame(rows_, SPEED_ITEM_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/speed_log.parquet")
+            time.sleep(0.01)  # files are streamed in the order of their times
+        out = tempfile.mkdtemp(prefix="rolling-")
+        rolling.start_rolling_append(read_table_stream(spark, root, "speed_log", SPEED_ITEM_SCHEMA, 1), out).awaitTermination()
+        return rows(spark.read.parquet(f"{out}/windows"), ["symbol", "window_start", "trades", "total_value", "vwap"])
+
+    once = emitted([early + late])
+    assert [r[2:] for r in once] == [(2, 60.0, 10.0)] * 5
+    assert emitted([early, late]) == once
+
+
+def test_published_records_are_stored_once_across_reruns(spark):
+    """Made-up messages: a redelivery, a replaced millisecond, a message without ``data`` and one that is not JSON."""
+    def wrapped(symbol, price, time_ms):
+        return json.dumps({"stream": "x", "data": {"s": symbol, "p": price, "q": "2", "T": time_ms}})
+
+    messages = [
+        (1, wrapped(" a", "10", 1_782_864_000_001)), (1, wrapped(" a", "10", 1_782_864_000_001)),
+        (5, wrapped("B", "30", 1_782_864_000_002)), (4, wrapped("B", "20", 1_782_864_000_002)),
+        (6, '{"symbol": "C", "price": 1, "quantity": 1, "trade_time": 1782864000000}'), (7, "nothing"), (8, None),
+    ]
+    root, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="store-")
+    spark.createDataFrame(
+        [(seq, None, None, None, payload) for seq, payload in messages], FEED_MESSAGE_SCHEMA
+    ).write.parquet(f"{root}/feed_messages.parquet")
+    want = [
+        (" a", 1_782_864_000_001, 10.0, 2.0, 20.0, 1_782_950_400, None, 1),
+        ("B", 1_782_864_000_002, 30.0, 2.0, 60.0, 1_782_950_400, None, 5),
+    ]
+    assert rows(speed.producer_to_store_stream_job(spark, root, out), ITEM_KEYS) == want
+    assert rows(speed.producer_to_store_stream_job(spark, root, out), ITEM_KEYS) == want
+
+
+def test_half_written_state_is_not_read(spark):
+    out = tempfile.mkdtemp(prefix="state-")
+    item = [(1, "A", 1, 1.0, 1.0, 1.0, dt.datetime(2026, 7, 1), 86400, None)]
+    spark.createDataFrame(item, SPEED_ITEM_SCHEMA).write.parquet(recent._version_path(f"{out}/state", 0))
+    os.makedirs(recent._version_path(f"{out}/state", 1))
+    assert rows(recent.current_recent(spark, out), ["symbol", "rank", "seq"]) == [("A", 1, 1)]
+
+
+def test_live_messages_and_history_meet_in_the_dashboard(spark):
+    """Made-up messages and trades with hand-computed panels."""
+    root, out = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="live-out-")
+
+    def put(name, data, schema):
+        spark.createDataFrame(data, schema).write.parquet(f"{root}/{name}.parquet")
+
+    def message(seq, symbol, price, quantity, time_ms):
+        payload = json.dumps({"symbol": symbol, "price": price, "quantity": quantity, "trade_time": time_ms})
+        return seq, None, None, None, payload
+
+    live, expired = 1_783_120_000_000, 1_783_000_000_000
+    put("feed_messages", [
+        message(1, "A", 110.0, 1.0, live), message(2, "A", 101.0, 0.6, live), message(3, "B", 50.0, 1.0, live),
+        message(4, "C", 9.0, 1.0, expired), (5, None, None, None, "nothing"),
+    ], FEED_MESSAGE_SCHEMA)
+    may = 1_777_600_000_000_000
+    trade = "file_name string, trade_id long, price double, quantity double, quote_quantity double, trade_time long, is_buyer_maker boolean, is_best_match boolean"
+    put("trade_tape", [("A-trades-2026-05.csv", 1, 100.0, 1.0, 100.0, may, True, True)], trade)
+    put("baseline_defaults", [("A", 1.0, 1.0, 1.0, 1.0, 1.0), ("B", 50.0, 200.0, 1.0, 1.0, 1.0)], BASELINE_SCHEMA)
+    put("watchlist", [("A", "a", 1), ("B", "b", 2), ("C", "c", 3)], WATCHLIST_SCHEMA)
+    put("watch_pairs", [("A <-> B", "A", "B"), ("A <-> C", "A", "C")], WATCH_PAIR_SCHEMA)
+
+    got = rows(serving_jobs.live_dashboard_job(spark, root, out), ["panel", "name", "score", "status", "badge"])
+    assert got == [
+        ("contagion", "A <-> B", 0.5, "Medium", "yellow"),  # 0.35 + 15 * (1/100 + 0)
+        ("contagion", "A <-> C", 0.5, "Medium", "yellow"),  # C has no live item
+        ("liquidity_health", "A", 0.61, "Warning", "yellow"),  # 60.6 against 100
+        ("liquidity_health", "B", 0.25, "Liquidity Crisis", "red"),  # 50 against 200
+        ("liquidity_health", "C", 0.0, "No Data", "gray"),
+    ]
+    snapshot = json.loads(spark.read.parquet(f"{out}/snapshot").first()["snapshot"])
+    assert set(snapshot) == {"liquidity_health", "contagion", "live_ticker", "batch_trends"}
+    assert snapshot["batch_trends"]["A"]["vwap"] == 100.0
+    assert rows(spark.read.parquet(f"{out}/rejects"), ["seq", "reason"]) == [(5, "not_json")]
