@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
+from tapelake.functions.columns import stage
 from tapelake.llm.tasks import map_batches
 from tapelake.llm.words import NOT_ALNUM, Words, blocks, split_words, stem_hashes
 
@@ -68,7 +69,7 @@ class ToxicWords:
         return sentence, text, np.logaddexp(0, total)
 
 
-def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_docs: int, max_words: int) -> pa.Table:
+def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_docs: int, max_words: int) -> DataFrame:
     """A sample of labelled documents: ``toxic``, ``weight``, and by word ``features`` and ``sentences``."""
 
     def words(batches):
@@ -87,7 +88,35 @@ def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_doc
     kinds = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("_id"), "_id").limit(half).withColumn("weight", F.lit(max(1.0, totals.get(y, 0) / half))) for y in (0, 1)]
     sample = F.broadcast(kinds[0].unionByName(kinds[1]))
     texts = docs.select(F.col(id_col).alias("_id"), F.col("text").cast("string").alias("text")).join(sample, "_id").select("toxic", "weight", "text")
-    return map_batches(texts, words, "toxic int, weight double, features array<bigint>, sentences array<int>").toArrow()
+    return map_batches(texts, words, "toxic int, weight double, features array<bigint>, sentences array<int>")
+
+
+def _telling_features(sample: DataFrame, rate: float, features: int) -> np.ndarray:
+    """Words and stems that best tell toxic documents from others: difference of shares, in standard errors."""
+    seen = sample.select("toxic", F.explode(F.array_distinct("features")).alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("bad"))
+    says = F.abs(F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 1)
+    best = seen.orderBy(says.desc(), F.col("feature") < 0, "feature").limit(features).select("feature").toArrow()
+    return np.sort(best["feature"].to_numpy().view(np.uint64))
+
+
+def _feature_counts(sample: DataFrame, chosen: np.ndarray) -> pa.Table:
+    """For each document of the sample: its number of sentences, and which chosen feature is how often in which."""
+
+    def count(batches):
+        for batch in batches:
+            rows = []
+            for features, sentences in zip(batch.column("features"), batch.column("sentences")):
+                hashes = features.values.to_numpy(zero_copy_only=False).view(np.uint64)
+                numbers, sentence = np.unique(sentences.values.to_numpy(zero_copy_only=False), return_inverse=True)
+                at = np.minimum(np.searchsorted(chosen, hashes), len(chosen) - 1)
+                known = np.flatnonzero(chosen[at] == hashes)
+                # A document lists its words once for each kind of feature.
+                rows.append((len(numbers), *_cells(np.tile(sentence, len(STEMS) + 1)[known], at[known], len(chosen))))
+            n, *cells = zip(*rows) if rows else ((), (), (), ())
+            arrays = [batch.column("toxic"), batch.column("weight"), pa.array(n, pa.int64()), *(pa.array(list(c), pa.list_(pa.int64())) for c in cells)]
+            yield pa.RecordBatch.from_arrays(arrays, names=["toxic", "weight", "n", "sentence", "feature", "times"])
+
+    return map_batches(sample, count, "toxic int, weight double, n bigint, sentence array<bigint>, feature array<bigint>, times array<bigint>").toArrow()
 
 
 def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_docs: int = 3000, max_words: int = 3000, features: int = 500, steps: int = 400, decay: float = 1e-4) -> ToxicWords:
@@ -96,35 +125,23 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Uses a sample of at most ``max_docs`` labelled documents, chosen by hash,
     half of each label and weighted back to their shares, of at most
     ``max_words`` words each.  The ``features`` words and stems whose presence
-    says most about the label get a weight.  Without labels of both kinds the
+    says most about the label get a weight; they are chosen by Spark, and only
+    their counts reach the driver.  Without labels of both kinds the
     model has no words and a constant score.
     """
-    rows = _labelled_sentences(docs, labels, id_col, max_docs, max_words)
-    label, weight = rows["toxic"].to_numpy(), rows["weight"].to_numpy()
-    if len(label) == 0 or label.min() == label.max():
-        return ToxicWords(np.zeros(0, np.uint64), np.zeros(0), 8.0 if label.any() else -8.0)
-    kinds = len(STEMS) + 1
-    lists, parts = rows["features"].combine_chunks(), rows["sentences"].combine_chunks()
-    n_words = parts.value_lengths().to_numpy(zero_copy_only=False)
-    vocabulary, word = np.unique(lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), return_inverse=True)
-    doc = np.repeat(np.arange(len(label)), n_words * kinds)
-    # Words and stems that tell toxic documents from others: difference of shares, in standard errors.
-    seen = np.unique(word * len(label) + doc)
-    n = np.bincount(seen // len(label), minlength=len(vocabulary))
-    bad = np.bincount(seen // len(label), label[seen % len(label)], len(vocabulary))
-    rate = label.mean()
-    says = np.abs(bad - n * rate) / np.sqrt(n * rate * (1 - rate) + 1)
-    chosen = np.sort(np.argsort(-says, kind="stable")[:features])
-    column = np.full(len(vocabulary), -1)
-    column[chosen] = np.arange(len(chosen))
-    # Sentences, numbered through the sample; a document lists its words once for each kind of feature.
-    plain, owner = parts.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(label)), n_words)
-    new = np.r_[True, (np.diff(plain) != 0) | (np.diff(owner) != 0)][: len(plain)]
-    sentence, doc_of = np.cumsum(new) - 1, owner[new]
-    ends = np.cumsum(n_words)
-    sentence = np.concatenate([np.tile(sentence[e - k : e], kinds) for e, k in zip(ends, n_words)])
-    used = column[word] >= 0
-    cell_row, cell_col, cell_n = _cells(sentence[used], column[word[used]], len(chosen))
+    sample = stage(_labelled_sentences(docs, labels, id_col, max_docs, max_words))
+    size, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if bad in (0, size):
+        return ToxicWords(np.zeros(0, np.uint64), np.zeros(0), 8.0 if bad else -8.0)
+    chosen = _telling_features(sample, bad / size, features)
+    if len(chosen) == 0:
+        return ToxicWords(chosen, np.zeros(0), float(np.log(bad / size)))
+    rows = _feature_counts(sample, chosen).combine_chunks()
+    label, weight, n = (rows[c].to_numpy() for c in ("toxic", "weight", "n"))
+    # Sentences, numbered through the sample.
+    doc_of = np.repeat(np.arange(len(label)), n)
+    cell_row, cell_col, cell_n = (rows[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("sentence", "feature", "times"))
+    cell_row = cell_row + np.repeat(np.cumsum(n) - n, rows["sentence"].combine_chunks().value_lengths().to_numpy(zero_copy_only=False))
     # Gradient descent with momentum and per-weight scale (Adam) on the noisy-or likelihood.
     theta, mean, scale = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     theta[-1] = np.log(np.average(label, weights=weight) / max(1.0, len(doc_of) / len(label)))
@@ -137,7 +154,7 @@ def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         mean, scale = 0.9 * mean + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         theta -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
         theta[:-1] = np.maximum(theta[:-1], 0)  # a harmless word does not excuse an offence
-    return ToxicWords(vocabulary[chosen], theta[:-1], float(theta[-1]))
+    return ToxicWords(chosen, theta[:-1], float(theta[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicWords, sentence_limit: float = 0.5) -> DataFrame:
