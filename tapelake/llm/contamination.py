@@ -100,13 +100,13 @@ def _item_words(items: DataFrame, item_col: str) -> DataFrame:
 
 
 def _matchers(items: DataFrame, item_col: str, words: int, part_words: int):
-    """Matchers of all items, each of about ``part_words`` words, so that one fits in a task's memory."""
+    """Matchers of all items, each of about ``part_words`` words and built when it is asked for, and whether it is the last."""
     hashed = stage(_item_words(items, item_col))
     total = hashed.agg(F.sum(F.size("words"))).first()[0] or 0
-    parts = -(-total // part_words)
+    parts = max(1, -(-total // part_words))
     for part in range(parts):
         rows = hashed.where(F.pmod(F.xxhash64("item", "words"), F.lit(parts)) == part).toArrow()
-        yield ItemMatcher([(n, np.array(w, np.int64).view(np.uint64)) for n, w in zip(rows["item"].to_pylist(), rows["words"].to_pylist())], words)
+        yield ItemMatcher([(n, np.array(w, np.int64).view(np.uint64)) for n, w in zip(rows["item"].to_pylist(), rows["words"].to_pylist())], words), part == parts - 1
 
 
 def _without(text: bytes, starts: np.ndarray, hit: np.ndarray) -> bytes:
@@ -135,9 +135,7 @@ def find_items(docs: DataFrame, items: DataFrame, words: int = 10, item_col: str
     state = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"), spans.alias("spans"), F.array().cast("array<string>").alias("items"), F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"))
     row_type = state.schema["row"]
     schema = StructType([row_type, StructField("text", StringType()), StructField("spans", ArrayType(IntegerType())), StructField("items", ArrayType(StringType())), StructField("n_words", LongType()), StructField("n_hit", LongType())])
-    matchers = list(_matchers(items, item_col, words, part_words)) or [ItemMatcher([], words)]
-    for number, matcher in enumerate(matchers):
-        last = number == len(matchers) - 1
+    for matcher, last in _matchers(items, item_col, words, part_words):
         shared = docs.sparkSession.sparkContext.broadcast(matcher)
 
         def scan(batches, shared=shared, last=last):
