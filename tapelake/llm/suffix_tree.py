@@ -5,11 +5,15 @@ words after it are distributed differently from those after its own suffix (a
 likelihood-ratio test).  A word is scored by the longest context that stayed;
 what follows a context rarely is left to the shorter one, down to the counts of
 single words, so the probabilities of all words still sum to one.
+
+The tree grows with the corpus, so it is a table.  A text's score is a sum over
+its sequences of words: each adds what the tree has for its hash, or nothing.
+The most frequent sequences are sent to every task, the others are joined.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +22,27 @@ from pyspark.sql import functions as F
 
 from tapelake.functions.columns import stage
 from tapelake.llm.tasks import map_batches
-from tapelake.llm.words import BLANKS, blocks, split_words
+from tapelake.llm.words import BLANKS, blocks, join_hashes, split_words
 
 #: The token that ends every text.
 END = np.uint64(0x5EED)
-#: Words whose counts are sent to every task at most; the others are joined.
-COMMON_WORDS = 1_000_000
+#: Entries of the tree that are sent to every task at most; the others are joined.
+COMMON = 2_000_000
+#: Hash ranges in which sequences are counted, and bits of a hash that a sieve tells apart at most.
+_BUCKETS, _SIEVE_BITS = 4096, 28
 _BLOCK = 16 << 20
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame) -> DataFrame:
+    """Write a table and read it back; the write's shuffle files, as large as the corpus, are freed at once."""
+    conf = df.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES, None)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return stage(df)
+    finally:
+        conf.unset(_FREE_SHUFFLES) if before is None else conf.set(_FREE_SHUFFLES, before)
 
 
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -33,87 +51,43 @@ def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(found.hashes, found.first[1:], END), found.first + np.arange(len(found.first))
 
 
-def _find(table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Index of each value in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return np.where(table[at] == values, at, -1)
-
-
-@dataclass
-class Level:
-    """Sequences of one length: ``key`` is the entry of all but the last word, and the last word."""
-
-    key: np.ndarray
-    count: np.ndarray
-    log_p: np.ndarray | None = None  # of the last word after the others
-    stays: np.ndarray | None = None  # whether the others are a context of the tree
-
-
-@dataclass
-class SuffixTree:
-    words: np.ndarray  # hashes of common words, ascending
-    counts: np.ndarray
-    tokens: int
-    vocabulary: int
-    least: float  # count from which a sequence is in the tree
-    levels: list[Level] = field(default_factory=list)
-    rest: list[np.ndarray] = field(default_factory=list)  # by context length: log weight of its suffix's distribution; nan if it didn't stay
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of single words, by count."""
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1)))
-
-    def entries(self, tokens: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """Per sequence length, the entry of the sequence that ends at each token, or -1."""
-        word = _find(self.words, tokens)
-        found = [np.where((word >= 0) & (self.counts[word] >= self.least), word, -1) if len(self.words) else word]
-        for level in self.levels:
-            before = np.r_[-1, found[-1][:-1]]
-            before[first[:-1][first[:-1] < len(tokens)]] = -1
-            found.append(np.where((before >= 0) & (found[0] >= 0), _find(level.key, (before << 32) | found[0]), -1))
-        return [word, *found]
-
-    def gains(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's common word (or -1), and how much its context adds to its log10 probability."""
-        word, *found = self.entries(tokens, first)
-        gain = np.zeros(len(tokens))
-        for length, level in enumerate(self.levels):
-            context = np.r_[-1, found[length][:-1]]
-            context[first[:-1][first[:-1] < len(tokens)]] = -1
-            rest = np.where(context >= 0, self.rest[length][context], np.nan) if len(self.rest[length]) else np.full(len(tokens), np.nan)
-            entry = found[length + 1]
-            listed = level.log_p[entry] - self.base(self.counts[word]) if len(level.key) else gain
-            gain = np.where(np.isnan(rest), gain, np.where(entry >= 0, listed, gain + rest))
-        return word, gain
-
-    def add_level(self, key: np.ndarray, count: np.ndarray) -> None:
-        """Take the sequences one word longer, and test which of their contexts stay."""
-        level, length = Level(key, count), len(self.levels)
-        before, word = key >> 32, key & 0xFFFFFFFF
-        context_count = (self.counts if not length else self.levels[-1].count)
-        if length:
-            shorter = self.levels[-1]
-            suffix = _find(shorter.key, (self._suffix(length, before) << 32) | word)
-            log_q = shorter.log_p[suffix]
-        else:
-            log_q = self.base(self.counts[word])
-        p, q, size = (count - 0.5) / context_count[before], 10**log_q, len(context_count)
-        add = lambda x: np.bincount(before, x, size)
-        n, rest_p, rest_q = add(np.ones(len(p))), np.maximum(1 - add(p), 1e-9), np.maximum(1 - add(q), 1e-9)
-        rest = np.log(rest_p / rest_q)
-        statistic = 2 * context_count * (add(p * np.log(p / q)) + rest_p * rest)
-        stays = (n > 0) & (statistic > n + 3 * np.sqrt(2 * n))
-        level.stays, level.log_p = stays[before], np.where(stays[before], np.log10(p), log_q)
-        self.rest.append(np.where(stays, rest / np.log(10), np.nan))
-        self.levels.append(level)
-
-    def _suffix(self, length: int, entry: np.ndarray) -> np.ndarray:
-        """Entry of a sequence without its first word."""
-        key = self.levels[length - 1].key[entry]
-        before, word = key >> 32, key & 0xFFFFFFFF
-        return word if length == 1 else _find(self.levels[length - 2].key, (self._suffix(length - 1, before) << 32) | word)
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be among those that the sieve was made of."""
+    at = keys >> np.uint64(64 - 5 - len(sieve).bit_length())
+    return (sieve[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """A bit for every range of hashes that holds a ``key``: at least eight ranges a key, as far as its largest size allows."""
+    size = min(_SIEVE_BITS, max(6, keys.count().bit_length() + 3))
+    at = F.shiftrightunsigned("key", 64 - size)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - size}) & 63 as int))")
+    bits = keys.groupBy(F.shiftright(at, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    sieve = np.zeros(1 << (size - 6), np.uint64)
+    sieve[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
+    return sieve
+
+
+def _sequences(tokens: np.ndarray, first: np.ndarray, sieves: list[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the place of each sequence's last word and its hash, if it passes the sieve of its length.
+
+    The last length, one more than there are sieves, holds all sequences whose parts pass.
+    """
+    keys, passed = tokens, np.ones(len(tokens), bool)
+    starts = np.zeros(len(tokens) + 1, bool)
+    starts[first] = True
+    found = [(np.arange(len(tokens)), tokens)]
+    for sieve in [*sieves, None]:
+        at = np.flatnonzero(passed[1:] & passed[:-1] & ~starts[1 : len(tokens)]) + 1
+        longer = np.zeros(len(tokens), np.uint64)
+        longer[at] = join_hashes(keys[at - 1], keys[at])
+        if sieve is not None:
+            at = at[_passes(sieve, longer[at])]
+        passed = np.zeros(len(tokens), bool)
+        passed[at] = True
+        found.append((at, longer[at]))
+        keys = longer
+    return found
 
 
 def _sums(values: np.ndarray) -> pa.RecordBatch:
@@ -121,105 +95,175 @@ def _sums(values: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(n)], names=["key", "n"])
 
 
-def _counted(texts: DataFrame, keys) -> DataFrame:
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count(batches):
         for batch in blocks(batches, max_bytes=_BLOCK):
-            yield _sums(keys(*_tokens(batch)))
+            yield _sums(_tokens(batch)[0])
 
     return map_batches(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def grow_tree(texts: DataFrame, depth: int = 2, share: float = 5e-6) -> tuple[SuffixTree, DataFrame]:
-    """Learn a tree from all of ``texts``; returns it with the counts of all words (``key, n``).
+def _add_up(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct pairs in order of their joint hash, with that hash and the sum of ``n``."""
+    key = join_hashes(left, right)
+    order = np.argsort(key)
+    key = key[order]
+    new = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+    sums = np.add.reduceat(n[order], new) if len(new) else n[:0]
+    return key[new], left[order[new]], right[order[new]], sums
+
 
-    A sequence is considered if it makes up ``share`` of all tokens, so a level
-    has at most ``1 / share`` entries, whatever the size of the corpus.
+def _repeated(texts: DataFrame, sieves: list[np.ndarray], least: int) -> DataFrame:
+    """Sequences one word longer than the last sieve's that occur ``least`` times: ``key, context, suffix, n``.
+
+    ``context`` is the hash without the last word, ``suffix`` that without the
+    first.  Counts travel as packed arrays, one row per range of hashes.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(sieves)
+
+    def pack(batches):
+        for batch in blocks(batches, max_bytes=_BLOCK):
+            found = _sequences(*_tokens(batch), shared.value)
+            (places, parts), at = found[-2], found[-1][0]
+            right = np.searchsorted(places, at)
+            key, *columns = _add_up(parts[right - 1], parts[right], np.ones(len(at), np.int64))
+            cuts = np.searchsorted(key, np.arange(_BUCKETS, dtype=np.uint64) << np.uint64(52))
+            cuts = np.r_[cuts, len(key)].astype(np.int32) * 8
+            blobs = [pa.Array.from_buffers(pa.binary(), _BUCKETS, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), *blobs], names=["bucket", "context", "suffix", "n"])
+
+    def unpack(batches):
+        parts = [[np.frombuffer(b"".join(batch.column(c).to_pylist()), t) for c, t in (("context", np.uint64), ("suffix", np.uint64), ("n", np.int64))] for batch in batches]
+        if parts:
+            key, left, right, n = _add_up(*(np.concatenate(c) for c in zip(*parts)))
+            keep = n >= least
+            columns = [key[keep].view(np.int64), left[keep].view(np.int64), right[keep].view(np.int64), n[keep]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "context", "suffix", "n"])
+
+    packed = map_batches(texts, pack, "bucket bigint, context binary, suffix binary, n binary")
+    return map_batches(packed.repartition("bucket"), unpack, "key bigint, context bigint, suffix bigint, n bigint")
+
+
+def _with_parts(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
+    """``key, context, n, context_n, log_q`` of sequences, from ``key, n, log_p`` of those one word shorter."""
+    known = sequences.join(shorter.select(F.col("key").alias("suffix"), F.col("log_p").alias("log_q")), "suffix").drop("suffix")
+    known = known.join(shorter.select(F.col("key").alias("context"), F.col("n").alias("context_n")), "context")
+    return _write(known.select("key", "context", "n", "context_n", F.col("log_q").cast("float").alias("log_q")))
+
+
+def _add_level(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Test which contexts stay: ``key, n, log_p, gain`` of sequences, and ``key, n, gain`` of contexts that stay.
+
+    A context's ``gain`` is the log weight of its suffix's distribution for
+    words it doesn't list; a sequence's is what it adds to that.
+    """
+    p, q = (F.col("n") - 0.5) / F.col("context_n"), F.pow(F.lit(10.0), "log_q")
+    sums = known.groupBy("context").agg(F.count("*").alias("listed"), F.first("context_n").alias("n"), F.sum(p).alias("p"), F.sum(q).alias("q"), F.sum(p * F.log(p / q)).alias("gap"))
+    rest_p = F.greatest(1 - F.col("p"), F.lit(1e-9))
+    rest = F.log(rest_p / F.greatest(1 - F.col("q"), F.lit(1e-9)))
+    stays = 2 * F.col("n") * (F.col("gap") + rest_p * rest) > F.col("listed") + 3 * F.sqrt(2 * F.col("listed"))
+    contexts = _write(sums.where(stays).select(F.col("context").alias("key"), "n", (rest / math.log(10)).cast("float").alias("gain")))
+    found = known.join(contexts.select(F.col("key").alias("context"), F.col("gain").alias("rest")), "context", "left")
+    log_p = F.when(F.col("rest").isNull(), F.col("log_q")).otherwise(F.log10(p)).cast("float")
+    return found.select("key", "n", log_p.alias("log_p"), F.coalesce(log_p - F.col("log_q") - F.col("rest"), F.lit(0)).cast("float").alias("gain")), contexts
+
+
+def grow_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[DataFrame, list[np.ndarray], int, float]:
+    """Learn a tree from all of ``texts``: its entries, sieves of its sequences by length, all tokens, and an unseen word's log10 probability.
+
+    Entries are ``key, n, known, base, gain``: what each occurrence of a word or
+    sequence adds to a text's known words, to its score by single words (beyond
+    that of an unseen word) and to the gain by contexts.  Every sequence that
+    occurs ``least`` times is considered, whatever the size of the corpus.
     """
-    counts = stage(_counted(texts, lambda tokens, first: tokens))
+    counts = _write(_word_counts(texts))
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
+    tokens = total["n"] or 0
+    unseen = math.log10(0.5 / (tokens + 0.5 * (total["v"] + 1)))
+    base = F.log10((F.col("n") + 0.5) / 0.5)
+    entries = counts.select("key", "n", F.lit(1).alias("known"), base.alias("base"), F.lit(0).cast("float").alias("gain"))
+    shorter, sieves = counts.where(F.col("n") >= least).select("key", "n", (base + unseen).alias("log_p")), []
+    for level in range(depth):
+        known = _with_parts(_repeated(texts, sieves, least), shorter)
+        sieves.append(_sieve(known))
+        shorter, contexts = _add_level(known)
+        shorter = _write(shorter) if level < depth - 1 else shorter
+        for gains in (shorter.where("gain <> 0"), contexts):
+            entries = entries.unionByName(gains.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
+    entries = entries.groupBy("key").agg(F.max("n").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("gain").cast("float").alias("gain"))
+    return _write(entries), sieves, tokens, unseen
+
+
+def _most_frequent(entries: DataFrame) -> tuple[Column, list[np.ndarray]]:
+    """Which entries are common, and their columns in order of ``key``."""
     size = F.floor(F.log2("n") * 8)
     limit, taken = 0, 0
-    for row in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+    for row in entries.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
         taken += row["count"]
-        if taken > COMMON_WORDS:
+        if taken > COMMON:
             limit = row["size"] + 1
             break
-    common = counts.where(size >= limit).toArrow()
-    words, n = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(words)
-    tree = SuffixTree(words[order], n[order], total["n"] or 0, total["v"], max(2.0, share * (total["n"] or 0)))
-    for _ in range(depth):
-        shared = texts.sparkSession.sparkContext.broadcast(tree)
-
-        def longer(tokens, first, shared=shared):
-            word, *found = shared.value.entries(tokens, first)
-            before = np.r_[-1, found[-1][:-1]]
-            before[first[:-1][first[:-1] < len(tokens)]] = -1
-            use = (before >= 0) & (found[0] >= 0)
-            return (before[use] << 32) | found[0][use]
-
-        rows = _counted(texts, longer).where(F.col("n") >= tree.least).toArrow()
-        key, n = rows["key"].to_numpy(), rows["n"].to_numpy()
-        order = np.argsort(key)
-        tree.add_level(key[order], n[order])
-    return tree, counts
-
-
-def score_texts(docs: DataFrame, learn_from: Column, depth: int = 2, share: float = 5e-6) -> DataFrame:
+    rows = entries.where(size >= limit).select("key", "known", "base", "gain").toArrow()
+    keys = rows["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return size >= limit, [keys[order], *(rows[c].to_numpy()[order].astype(np.float32 if c == "known" else np.float64) for c in ("known", "base", "gain"))]
+
+
+def score_texts(docs: DataFrame, learn_from: Column, depth: int = 2, least: int = 2) -> DataFrame:
     """``row`` (all columns of ``docs`` but ``text``), ``n_tokens, n_known, train_tokens, base_score, score``.
 
     The tree is learnt from rows for which ``learn_from`` holds.  Tokens are
     words between blanks, A-Z lower-cased, and one end; null counts as empty.
     ``score`` is the log10 probability of the whole text, ``base_score`` that by
-    the counts of single words alone.  Words too rare for the tasks' common
-    list are joined with their counts.
+    the counts of single words alone.
     """
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    tree, counts = grow_tree(docs.where(learn_from).select(text), depth, share)
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    entries, sieves, train_tokens, unseen = grow_tree(docs.where(learn_from).select(text), depth, least)
+    is_common, common_entries = _most_frequent(entries)
+    shared = docs.sparkSession.sparkContext.broadcast((common_entries, sieves, _sieve(entries.where(~is_common))))
+
+    def look_up(batch):
+        """Each token's and sequence's text, hash and common entry (or -1), and the texts' lengths."""
+        tokens, first = _tokens(batch)
+        (table, *_), sieves, _ = shared.value
+        found = _sequences(tokens, first, sieves)[: len(sieves) + 1]
+        places, keys = (np.concatenate(x) for x in zip(*found))
+        entry = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+        entry = np.where(table[entry] == keys, entry, -1) if len(table) else np.full(len(keys), -1)
+        return np.repeat(np.arange(len(batch)), np.diff(first))[places], keys, entry, np.diff(first)
 
     def common(batches):
         for batch in blocks(batches):
-            tokens, first = _tokens(batch)
-            word, gain = shared.value.gains(tokens, first)
-            text = np.repeat(np.arange(len(batch)), np.diff(first))
-            known = word >= 0
-            base = np.where(known, shared.value.base(shared.value.counts[word]), 0.0) if len(shared.value.words) else np.zeros(len(word))
-            sums = [np.bincount(text, x, len(batch)) for x in (known, base, gain)]
-            arrays = [batch.column("row"), batch.column("text_hash"), pa.array(np.diff(first)), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
-            yield pa.RecordBatch.from_arrays(arrays, names=["row", "text_hash", "n_tokens", "common", "base", "gain"])
+            text, _, entry, n_tokens = look_up(batch)
+            text, entry = text[entry >= 0], entry[entry >= 0]
+            sums = [np.bincount(text, values[entry], len(batch)) for values in shared.value[0][1:]]
+            arrays = [batch.column("row"), batch.column("text_hash"), pa.array(n_tokens), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2])]
+            yield pa.RecordBatch.from_arrays(arrays, names=["row", "text_hash", "n_tokens", "known", "base", "gain"])
 
     def rare(batches):
         for batch in blocks(batches):
-            tokens, first = _tokens(batch)
+            text, keys, entry, _ = look_up(batch)
             _, firsts = np.unique(batch.column("text_hash").to_numpy(), return_index=True)
             once = np.zeros(len(batch), bool)
             once[firsts] = True
-            at = np.flatnonzero((_find(shared.value.words, tokens) < 0) & np.repeat(once, np.diff(first)))
-            text = np.searchsorted(first, at, "right") - 1
-            order = np.lexsort((tokens[at], text))
-            text, token = text[order], tokens[at][order]
-            new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (token[1:] != token[:-1])][: len(text)])
-            columns = [batch.column("text_hash").to_numpy()[text[new]], token[new].view(np.int64), np.diff(np.r_[new, len(text)])]
+            at = np.flatnonzero((entry < 0) & once[text] & _passes(shared.value[2], keys))
+            order = at[np.lexsort((keys[at], text[at]))]
+            text, key = text[order], keys[order]
+            new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (key[1:] != key[:-1])][: len(text)])
+            columns = [batch.column("text_hash").to_numpy()[text[new]], key[new].view(np.int64), np.diff(np.r_[new, len(text)])]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["text_hash", "key", "n"])
 
     rows = docs.select(F.struct(*others).alias("row"), text).withColumn("text_hash", F.xxhash64("text"))
     kind = rows.schema["row"].dataType.simpleString()
-    scored = map_batches(rows, common, f"row {kind}, text_hash bigint, n_tokens bigint, common bigint, base double, gain double")
+    scored = map_batches(rows, common, f"row {kind}, text_hash bigint, n_tokens bigint, known bigint, base double, gain double")
     tail = map_batches(rows.select("text_hash", "text"), rare, "text_hash bigint, key bigint, n bigint")
     # Copies of a text give the same rows, of which one counts.
-    tail = tail.repartition("key").groupBy("key", "text_hash").agg(F.max("n").alias("n"))
-    return _with_tail(scored, tail, counts, tree)
-
-
-def _with_tail(scored: DataFrame, tail: DataFrame, counts: DataFrame, tree: SuffixTree) -> DataFrame:
-    known = counts.select("key", F.col("n").alias("c"))
-    c = F.coalesce(F.col("c"), F.lit(0))
-    log_p = F.log10((c + 0.5) / F.lit(tree.tokens + 0.5 * (tree.vocabulary + 1)))
-    tail = tail.join(known, "key", "left")
+    tail = tail.repartition("key").groupBy("key", "text_hash").agg(F.max("n").alias("times"))
+    tail = tail.join(entries.where(~is_common).drop("n"), "key").groupBy("text_hash")
     # Written first, so that the join can split the rows of a text with many copies.
-    tail = stage(tail.groupBy("text_hash").agg(F.sum(F.col("n") * log_p).alias("tail"), F.sum(F.when(c > 0, F.col("n")).otherwise(0)).alias("tail_known")))
+    tail = _write(tail.agg(*[F.sum(F.col("times") * F.col(c)).alias(f"rare_{c}") for c in ("known", "base", "gain")]))
     found = scored.join(tail, "text_hash", "left")
-    base = F.col("base") + F.coalesce("tail", F.lit(0.0))
-    return found.select("row", "n_tokens", (F.col("common") + F.coalesce("tail_known", F.lit(0))).alias("n_known"), F.lit(tree.tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + F.col("gain")).alias("score"))
+    known, base, gain = (F.col(c) + F.coalesce(F.col(f"rare_{c}"), F.lit(0)) for c in ("known", "base", "gain"))
+    base = base + F.col("n_tokens") * F.lit(unseen)
+    return found.select("row", "n_tokens", known.alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), (base + gain).alias("score"))
