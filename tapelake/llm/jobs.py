@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.functions.columns import stage
-from tapelake.llm import contamination, hash_index, hosts, mixing, repeats, sharding, simhash, suffix_tree, token_counts, toxicity
+from tapelake.llm import contamination, hash_index, hosts, mixing, quality, repeats, search, sharding, simhash, suffix_tree, token_counts, toxicity
 from tapelake.sources.tables import read_table
 
 #: Sites that are allowed or blocked whatever their reputation.
@@ -95,3 +95,19 @@ def token_counts_job(spark: SparkSession, root: str, model_file: str | None = No
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     counted = token_counts.count_tokens(read_table(spark, root, "documents", ["doc_id", "text"]), token_counts.load_pieces(model_file))
     return counted.select("row.doc_id", "n_words", "n_tokens")
+
+
+def text_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether it is kept: fixed least demands, then the usual range of its language and source."""
+    docs = read_table(spark, root, "documents", ["doc_id", "lang", "source", "text"])
+    measured = stage(quality.measure_texts(docs, run=5))
+    judged = quality.judge_texts(measured, quality.usual_ranges(quality.sketch(measured)))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("row.doc_id", *counts, failed.alias("base_failed"), (~failed & (F.size("outside") == 0)).alias("kept"), "outside")
+
+
+def ranked_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by the terms they share."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    return search.rank_documents(docs, read_table(spark, root, "benchmark", ["item_id", "text"]), top=10)

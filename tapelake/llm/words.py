@@ -143,8 +143,11 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Hash of two neighbouring sequences from the hashes of both."""
-    return mix(left * np.uint64(0xD6E8FEB86659FD93) + np.uint64(1)) + right
+    """Hash of two neighbouring sequences from the hashes of both.
+
+    The factor of ``right`` tells their order even where ``right`` was itself joined from two.
+    """
+    return mix(left * np.uint64(0xD6E8FEB86659FD93) + np.uint64(1)) + right * np.uint64(0xA0761D6478BD642F)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -162,3 +165,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
             run = join_hashes(run[:-width], run[width:])
             width *= 2
     return out
+
+
+def split_lines(found: Words) -> Words:
+    """The lines of each text that hold a word, in the form of words; lines end at line feeds."""
+    feeds = np.flatnonzero(found.data == 10)
+    starts = np.unique(np.concatenate([found.offsets[:-1], feeds + 1]))
+    ends = np.concatenate([starts[1:], found.offsets[-1:]])
+    ends = ends - np.isin(ends - 1, feeds)
+    filled = np.searchsorted(found.starts, ends) > np.searchsorted(found.starts, starts)
+    starts, ends = starts[filled], ends[filled]
+    return Words(found.data, starts, ends, _hash_spans(found.data, starts, ends), np.searchsorted(starts, found.offsets), found.offsets)
