@@ -13,18 +13,22 @@ from pyspark.sql import functions as F
 from tapelake.functions.columns import is_finite, stage_small, symbol_from_file, utc_date, utc_hour, utc_month, whole_seconds
 from tapelake.operators.topn import top_n_per_group
 
-# ts * 10^20 + (trade_id + 2^63 + 1), with a NULL id as 0, orders rows by
-# event time and then trade id (NULL first) inside one decimal(38,0).  A
-# primitive ordering key keeps min_by / max_by in a hash aggregate instead of
-# the sort aggregate a struct key would need.
-_ID_SHIFT = 2**63 + 1
-_TS_SCALE = 10**20
 
+def first_and_last(trades: DataFrame, by: list[str]) -> DataFrame:
+    """The ``first`` and ``last`` trade of each group, as structs of time, trade id and price.
 
-def _order_key(micros: str, trade_id: str):
-    ts = F.col(micros).cast("decimal(19,0)") * F.expr(f"CAST('{_TS_SCALE}' AS DECIMAL(21,0))")
-    tid = F.coalesce(F.col(trade_id).cast("decimal(20,0)") + F.expr(f"CAST('{_ID_SHIFT}' AS DECIMAL(20,0))"), F.lit(0))
-    return (ts + tid).cast("decimal(38,0)")
+    Trades are ordered by time, then trade id, then price, NULL first, so the
+    row order never matters, not even between copies of a trade that disagree.
+    A hash aggregate finds each group's first and last moment; only trades at
+    those moments are compared in full.  Trades without a time are left out.
+    """
+    rows = trades.filter(F.col("trade_time").isNotNull()).select(*by, "trade_time", "trade_id", "price")
+    names = [F.col(c).alias(f"_{c}") for c in by]
+    ends = rows.groupBy(*by).agg(F.min("trade_time").alias("_from"), F.max("trade_time").alias("_to")).select(*names, "_from", "_to")
+    ends = stage_small(ends, 1_000_000)
+    same = _same(by) & F.col("trade_time").isin(F.col("_from"), F.col("_to"))
+    trade = F.struct(F.col("trade_time").alias("time"), "trade_id", "price")
+    return stage_small(rows.join(ends, same).groupBy(*by).agg(F.min(trade).alias("first"), F.max(trade).alias("last")))
 
 
 def enrich_trades(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -72,23 +76,19 @@ def symbol_summary(trades: DataFrame) -> DataFrame:
 def monthly_stats(trades: DataFrame) -> DataFrame:
     """Every per-(symbol, month) statistic in one aggregate.
 
-    Rows with a NULL month form their own group.  ``open``/``close`` are the
-    prices of the first/last trade ordered by event time then trade id (NULL
-    id first); ``volume`` is base quantity; ``vwap`` is total value over total
-    quantity, NULL when that quantity is 0 or NULL.
+    Rows with a NULL month form their own group.  ``volume`` is base quantity;
+    ``vwap`` is total value over total quantity, NULL when that quantity is 0
+    or NULL.
     """
     # Group on the month's first day (an int-backed date) and format it after
     # the aggregate: hashing a date is cheaper than hashing a string per row.
     keyed = trades.select(
         "symbol", "price", "quantity", "trade_value",
         F.trunc(utc_date("trade_time"), "MM").alias("_month"),
-        _order_key("trade_time", "trade_id").alias("_order"),
     )
     stats = keyed.groupBy("symbol", "_month").agg(
-        F.min_by("price", "_order").alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", "_order").alias("close"),
         F.sum("quantity").alias("volume"),
         F.try_divide(F.sum("trade_value"), F.sum("quantity")).alias("vwap"),
         F.count(F.lit(1)).alias("trades"),
@@ -131,12 +131,27 @@ def monthly_liquidity(trades: DataFrame) -> DataFrame:
     )
 
 
+def with_ends(groups: DataFrame, ends: DataFrame, by: list[str]) -> DataFrame:
+    """``groups`` with the ``first`` and ``last`` trade of each, from :func:`first_and_last` by the same columns."""
+    ends = ends.select(*[F.col(c).alias(f"_{c}") for c in by], "first", "last")
+    return groups.join(ends, _same(by), "left").drop(*[f"_{c}" for c in by])
+
+
+def with_open_close(monthly: DataFrame, ends: DataFrame) -> DataFrame:
+    """``monthly`` with the prices of each month's first and last trade as ``open`` and ``close``."""
+    joined = with_ends(monthly, ends, ["symbol", "trade_month"])
+    return joined.withColumn("open", F.col("first.price")).withColumn("close", F.col("last.price")).drop("first", "last")
+
+
+def _timed_months(trades: DataFrame) -> DataFrame:
+    """Monthly statistics with open and close; trades without a time are left out."""
+    timed = trades.filter(F.col("trade_time").isNotNull())
+    return with_open_close(monthly_stats(timed), first_and_last(timed, ["symbol", "trade_month"]))
+
+
 def monthly_ohlcv(trades: DataFrame) -> DataFrame:
     """Open, high, low, close and base volume per symbol and month (trades without a time left out)."""
-    return (
-        monthly_stats(trades.filter(F.col("trade_time").isNotNull()))
-        .select("symbol", "trade_month", "open", "high", "low", "close", "volume")
-    )
+    return _timed_months(trades).select("symbol", "trade_month", "open", "high", "low", "close", "volume")
 
 
 MARKET_REPORT_COLUMNS = [
@@ -147,7 +162,7 @@ MARKET_REPORT_COLUMNS = [
 
 def monthly_market_report(trades: DataFrame) -> DataFrame:
     """One combined row per symbol and month: OHLCV, VWAP, liquidity and volatility."""
-    return monthly_stats(trades.filter(F.col("trade_time").isNotNull())).select(*MARKET_REPORT_COLUMNS)
+    return _timed_months(trades).select(*MARKET_REPORT_COLUMNS)
 
 
 def hourly_volume(trades: DataFrame) -> DataFrame:
@@ -193,15 +208,7 @@ def top_trades(trades: DataFrame, n: int = 10) -> DataFrame:
             n,
             hash_cols=["trade_id", "trade_time", "price", "quantity"],
         )
-        .select(
-            "symbol",
-            "rank",
-            "trade_id",
-            "price",
-            "quantity",
-            "trade_value",
-            whole_seconds("trade_time").alias("timestamp"),
-        )
+        .select("symbol", "rank", "trade_id", "price", "quantity", "trade_value", whole_seconds("trade_time").alias("timestamp"))
     )
 
 
@@ -221,15 +228,11 @@ def daily_closes(trades: DataFrame) -> DataFrame:
     """Per symbol and UTC day: the price of its last trade at a finite price above 0.
 
     The last trade has the largest time, then trade id (NULL lowest), then
-    price.  The first aggregate finds each day's last (time, id), the second
-    its price, so both hash fixed-width values and no trade is sorted.
+    price.
     """
     usable = F.col("trade_time").isNotNull() & is_finite("price") & (F.col("price") > 0)
-    rows = trades.filter(usable).select(
-        "symbol", utc_date("trade_time").alias("day"), _order_key("trade_time", "trade_id").alias("_order"), "price"
-    )
-    last = stage_small(rows.groupBy("symbol", "day").agg(F.max("_order").alias("_order")), 1_000_000)
-    return rows.join(last, ["symbol", "day", "_order"]).groupBy("symbol", "day").agg(F.max("price").alias("close"))
+    rows = trades.filter(usable).withColumn("day", utc_date("trade_time"))
+    return first_and_last(rows, ["symbol", "day"]).select("symbol", "day", F.col("last.price").alias("close"))
 
 
 def daily_returns(closes: DataFrame) -> DataFrame:
@@ -262,30 +265,81 @@ def return_correlation(returns: DataFrame, pairs: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def hourly_rollup(trades: DataFrame) -> DataFrame:
-    """Per (symbol, hour): the partial statistics every batch view can be merged from."""
-    return partial_stats(trades, ["symbol", "hour"])
+def hourly_rollup(trades: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (``by``, symbol, hour): the partial statistics the batch views can be merged from."""
+    return partial_stats(trades, [*by, "symbol", "hour"])
+
+
+def standout_trades(trades: DataFrame, hourly: DataFrame, n: int = 10, by: tuple[str, ...] = ()) -> DataFrame:
+    """The few trades that views need in full: each symbol's ``n`` largest, and each month's first and last.
+
+    ``hourly`` is the :func:`hourly_rollup` of ``trades`` by the same columns.
+    It saves a pass over the trades: the ``n``-th largest of a symbol's hourly
+    maxima is reached by ``n`` trades, so no smaller trade is among the
+    largest, and the hours' first and last moments give those of the months.
+    A few other trades may be in the result.
+    """
+    group = [*by, "symbol"]
+    nth = Window.partitionBy(*group).orderBy(F.col("v_max").desc())
+    floors = hourly.filter(F.col("v_max").isNotNull()).withColumn("_r", F.row_number().over(nth)).filter(F.col("_r") == n)
+    months = hourly.withColumn("_month", utc_month(F.unix_micros("hour"))).groupBy(*group, "_month").agg(F.min("t_min").alias("_from"), F.max("t_max").alias("_to"))
+    limits = months.join(floors.select(*[F.col(c).alias(f"_{c}") for c in group], F.col("v_max").alias("_floor")), _same(group), "left")
+    limits = stage_small(limits.select(*[F.col(c).alias(f"_{c}") for c in group], "_month", "_from", "_to", "_floor"), 1_000_000)
+    rows = trades.select(*group, "trade_id", "price", "quantity", "trade_value", "trade_time", "trade_month")
+    wanted = F.col("_floor").isNull() | (F.col("trade_value") >= F.col("_floor")) | F.col("trade_time").isin(F.col("_from"), F.col("_to"))
+    return rows.join(limits, _same(group) & F.col("trade_month").eqNullSafe(F.col("_month"))).filter(wanted).select(*rows.columns)
+
+
+def _same(columns: list[str]):
+    """Equality of ``columns`` with those of the same name after an underscore, NULL equal to NULL."""
+    same = F.lit(True)
+    for c in columns:
+        same &= F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return same
+
+
+def ends_of_months(standouts: DataFrame) -> DataFrame:
+    """The columns of :func:`first_and_last` per symbol and month, from :func:`standout_trades`."""
+    trade = F.struct(F.col("trade_time").alias("time"), "trade_id", "price")
+    return standouts.filter(F.col("trade_time").isNotNull()).groupBy("symbol", "trade_month").agg(F.min(trade).alias("first"), F.max(trade).alias("last"))
+
+
+def views_from_parts(hourly: DataFrame, standouts: DataFrame, n: int = 10, k: int = 10) -> dict[str, DataFrame]:
+    """The seven historical views, merged from one or more parts of hourly statistics and standout trades."""
+    monthly = stage_small(monthly_from_hourly(hourly))
+    dated = with_open_close(monthly.filter(F.col("trade_month").isNotNull()), ends_of_months(standouts))
+    largest = Window.partitionBy("symbol").orderBy(F.col("trade_value").desc_nulls_last(), F.col("trade_id").asc_nulls_first())
+    ranked = standouts.withColumn("rank", F.row_number().over(largest)).filter(F.col("rank") <= n)
+    return {
+        "summary": summary_from_hourly(hourly),
+        "vwap": monthly.select("symbol", "trade_month", "vwap"),
+        "volatility": monthly.select(
+            "symbol", "trade_month", "price_stddev", "price_variance",
+            F.col("mean_value").alias("avg_trade_value"), F.col("value_stddev").alias("trade_value_stddev"),
+        ),
+        "liquidity_metrics": monthly.select(
+            "symbol", "trade_month", F.col("trades").alias("number_of_trades"),
+            F.col("total_value").alias("total_trade_value"), F.col("mean_value").alias("average_trade_value"),
+            F.col("largest").alias("largest_trade_value"),
+        ),
+        "monthly_ohlcv": dated.select("symbol", "trade_month", "open", "high", "low", "close", "volume"),
+        "top_trades": ranked.select("symbol", "rank", "trade_id", "price", "quantity", "trade_value", whole_seconds("trade_time").alias("timestamp")),
+        "top_hourly_volume": top_hours_from_hourly(hourly, k),
+    }
 
 
 def partial_stats(trades: DataFrame, by: list[str]) -> DataFrame:
     """Per group: partial statistics that merge into the monthly and per-symbol views.
 
-    Counts, sums, extremes, open/close with their order keys, and for price
-    and value the mean and the sum of squared deviations (``m2``), which merge
-    exactly across groups.  The input is aggregated once, with partial
+    Counts, sums, extremes (of time, price and value), and for price and value the sum of squared
+    deviations (``m2``), which merge exactly across groups.  The input is aggregated once, with partial
     aggregation before the shuffle; everything after runs on this table,
     whose size is the number of groups.
     """
-    keyed = trades.select(
-        *by, "price", "quantity", "trade_value",
-        _order_key("trade_time", "trade_id").alias("_order"),
-    )
-    return keyed.groupBy(*by).agg(
+    return trades.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
-        F.min("_order").alias("open_key"),
-        F.min_by("price", "_order").alias("open"),
-        F.max("_order").alias("close_key"),
-        F.max_by("price", "_order").alias("close"),
+        F.min("trade_time").alias("t_min"),
+        F.max("trade_time").alias("t_max"),
         F.count("price").alias("p_n"),
         F.sum("price").alias("p_sum"),
         F.min("price").alias("p_min"),
@@ -322,10 +376,8 @@ def merge_months(parts: DataFrame) -> DataFrame:
         return F.when(F.sum(count) >= 2, F.sum(dev) / (F.sum(count) - 1))
 
     stats = h.groupBy(*group).agg(
-        F.min_by("open", "open_key").alias("open"),
         F.max("p_max").alias("high"),
         F.min("p_min").alias("low"),
-        F.max_by("close", "close_key").alias("close"),
         F.sum("q_sum").alias("volume"),
         F.try_divide(F.sum("v_sum"), F.sum("q_sum")).alias("vwap"),
         F.sum("n").alias("trades"),
@@ -336,7 +388,7 @@ def merge_months(parts: DataFrame) -> DataFrame:
         sample_var("_vd", "v_n").alias("_value_variance"),
     )
     return stats.select(
-        *group, "open", "high", "low", "close", "volume", "vwap", "trades", "total_value", "mean_value", "largest",
+        *group, "high", "low", "volume", "vwap", "trades", "total_value", "mean_value", "largest",
         F.sqrt("price_variance").alias("price_stddev"), "price_variance",
         F.sqrt("_value_variance").alias("value_stddev"),
     )
@@ -356,7 +408,7 @@ def summary_from_hourly(hourly: DataFrame) -> DataFrame:
 
 def top_hours_from_hourly(hourly: DataFrame, k: int = 10) -> DataFrame:
     """The columns of :func:`top_hourly_volume` from :func:`hourly_rollup`."""
-    h = hourly.select("symbol", "hour", F.col("v_sum").alias("hourly_volume_usd"), F.col("n").alias("hourly_trade_count"))
+    h = hourly.groupBy("symbol", "hour").agg(F.sum("v_sum").alias("hourly_volume_usd"), F.sum("n").alias("hourly_trade_count"))
     order = [F.col("hourly_volume_usd").desc_nulls_last(), F.col("symbol").asc_nulls_last(), F.col("hour").asc_nulls_last()]
     top = h.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *h.columns)

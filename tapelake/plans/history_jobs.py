@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +9,11 @@ from tapelake.operators import baselines as B
 from tapelake.operators import history as H
 from tapelake.operators import quality as Q
 from tapelake.plans.common import job_dir, month_bounds_micros, table, trades
-from tapelake.functions.columns import stage_small, symbol_from_file
+from tapelake.functions.columns import month_from_file, stage_small, symbol_from_file
 from tapelake.schemas import TRADE_COLUMNS
 from tapelake.session import fresh_dir
+from tapelake.sources.releases import Release, find_release, new_folder, publish
 from tapelake.sources.sinks import rows_table, write_parquet, write_views
-from tapelake.sources.streams import complete_names
 from tapelake.sources.trade_files import read_trade_csv, read_trade_tape, tag_symbol, trade_rows
 
 
@@ -100,56 +96,60 @@ def trade_tape_quarantine_job(spark: SparkSession, root: str, out_dir: str | Non
     )
 
 
+def write_view_parts(spark: SparkSession, trades: DataFrame, out_dir: str, by: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Reduce enriched trades to the two small tables that all views are merged from, in two passes.
+
+    The first pass writes the hourly statistics to ``<out_dir>/_hourly``, the
+    second the standout trades to ``<out_dir>/_standouts``.
+    """
+    write_parquet(H.hourly_rollup(trades, by), f"{out_dir}/_hourly")
+    hourly = spark.read.parquet(f"{out_dir}/_hourly")
+    write_parquet(H.standout_trades(trades, hourly, 10, by), f"{out_dir}/_standouts")
+    return hourly, spark.read.parquet(f"{out_dir}/_standouts")
+
+
+VIEWS = ["summary", "vwap", "volatility", "liquidity_metrics", "monthly_ohlcv", "top_trades", "top_hourly_volume"]
+
+
 def run_batch_views(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
-    """Enrich trade rows, write the seven views partitioned by symbol and count what was written.
-
-    The trade rows are aggregated once into an hourly rollup, written to
-    ``<out_dir>/_hourly`` (which also cuts the lineage); the per-symbol
-    summary, the four monthly views and the busiest hours are merged from
-    it.  Only the top trades read the rows again (twice, see
-    :mod:`tapelake.operators.topn`); that branch runs as concurrent jobs
-    beside the rollup branch.
+    """Enrich trade rows, write the seven views partitioned by symbol and count what was written."""
+    hourly, standouts = write_view_parts(spark, H.enrich_trades(rows), out_dir)
+    return rows_table(spark, write_views(H.views_from_parts(hourly, standouts), out_dir), VIEWS)
+
+
+def publish_views(spark: SparkSession, hourly: DataFrame, standouts: DataFrame, store: str, name: str, facts: dict | None = None) -> Release:
+    """Write all seven views to a new folder, then show them to readers together as release ``name``."""
+    folder = new_folder(store)
+    counts = write_views(H.views_from_parts(hourly, standouts), folder)
+    release = Release(name, {view: f"{folder}/{view}" for view in VIEWS}, {"rows": counts, **(facts or {})})
+    return publish(spark, store, release)
+
+
+def release_monthly_views(spark: SparkSession, rows: DataFrame, store: str) -> list[Release]:
+    """Publish the seven views once per month of trade files, each release over all files up to that month.
+
+    The month is the one in a file's name; rows of files without one are left
+    out.  The trades are reduced once, per month of files; each release merges
+    the parts up to its month.  Earlier releases stay readable.  A run that is
+    cut short leaves readers on what was published before, and the next run
+    completes it.
     """
-    enriched = H.enrich_trades(rows)
-
-    def rollup_branch() -> dict[str, int]:
-        hourly_path = f"{out_dir}/_hourly"
-        write_parquet(H.hourly_rollup(enriched), hourly_path)
-        hourly = spark.read.parquet(hourly_path)
-        # symbols x months rows, recomputed from the written rollup if a block is lost
-        monthly = H.monthly_from_hourly(hourly).persist(StorageLevel.MEMORY_AND_DISK)
-        monthly.count()
-        rows = write_views(
-            {
-                "summary": H.summary_from_hourly(hourly),
-                "vwap": monthly.select("symbol", "trade_month", "vwap"),
-                "volatility": monthly.select(
-                    "symbol", "trade_month", "price_stddev", "price_variance",
-                    F.col("mean_value").alias("avg_trade_value"), F.col("value_stddev").alias("trade_value_stddev"),
-                ),
-                "liquidity_metrics": monthly.select(
-                    "symbol", "trade_month", F.col("trades").alias("number_of_trades"),
-                    F.col("total_value").alias("total_trade_value"), F.col("mean_value").alias("average_trade_value"),
-                    F.col("largest").alias("largest_trade_value"),
-                ),
-                "monthly_ohlcv": monthly.filter(F.col("trade_month").isNotNull()).select(
-                    "symbol", "trade_month", "open", "high", "low", "close", "volume"
-                ),
-                "top_hourly_volume": H.top_hours_from_hourly(hourly, 10),
-            },
-            out_dir,
-        )
-        monthly.unpersist()
-        return rows
-
-    def top_branch() -> dict[str, int]:
-        return write_views({"top_trades": H.top_trades(enriched, 10)}, out_dir)
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        branches = [pool.submit(rollup_branch), pool.submit(top_branch)]
-        rows = {name: n for f in branches for name, n in f.result().items()}
-    order = ["summary", "vwap", "volatility", "liquidity_metrics", "monthly_ohlcv", "top_trades", "top_hourly_volume"]
-    return rows_table(spark, rows, order)
+    dated = rows.withColumn("file_month", month_from_file("file_name")).filter(F.col("file_month") != "")
+    trades = H.enrich_trades(dated, keep=("file_month",))
+    hourly, standouts = write_view_parts(spark, trades, new_folder(store), ("file_month",))
+    releases, covered = [], 0
+    for month, n in hourly.groupBy("file_month").agg(F.sum("n")).orderBy("file_month").collect():
+        covered += n
+        upto = F.col("file_month") <= month
+        releases.append(publish_views(spark, hourly.filter(upto), standouts.filter(upto), store, month, {"source_trades": covered}))
+    return releases
+
+
+def view_release_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly releases of the seven views: rows of each view and the trades each release covers."""
+    releases = release_monthly_views(spark, read_trade_tape(spark, root), out_dir or fresh_dir(spark, "tapelake", "view_releases"))
+    found = [(r.name, view, int(r.facts["rows"][view]), int(r.facts["source_trades"])) for r in releases for view in VIEWS]
+    return spark.createDataFrame(found, "release string, view string, rows bigint, source_trades bigint")
 
 
 def batch_views_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -183,46 +183,56 @@ def baselines_for_month_job(spark: SparkSession, root: str, month: str = "2026-0
     return B.month_baselines(monthly, table(spark, root, "baseline_defaults"), month, symbols)
 
 
-def _stored_parts(spark: SparkSession, store: str) -> DataFrame | None:
-    loads = [f"{store}/loads/{n}" for n in complete_names(spark, f"{store}/loads")]
-    return spark.read.parquet(*loads) if loads else None
+#: The one release of a store of monthly views; each update takes its place.
+CURRENT = "current"
+
+
+def read_monthly_views(spark: SparkSession, store: str, months: list[str] | None = None) -> DataFrame:
+    """The stored monthly views, by default of all months."""
+    tables = find_release(spark, store, CURRENT).tables
+    return spark.read.parquet(*[path for month, path in tables.items() if months is None or month in months])
 
 
 def update_monthly_views(spark: SparkSession, rows: DataFrame, store: str) -> DataFrame:
     """Bring the monthly views under ``store`` up to date with trade files and report the months they touch.
 
-    The store keeps mergeable statistics per file, symbol and month
-    (``loads``), and the views merged from them (``views``, one folder per
-    month).  Only files it does not hold yet are aggregated, so loading a file
-    again changes nothing; a corrected file needs a new name.  Only the months
-    that the given files touch are rewritten.  A load counts once its write
-    has finished, and a repeated call completes one that was cut short.
+    The store keeps mergeable statistics per file, symbol and month, and the
+    views merged from them, a folder per month.  Only files it does not hold
+    yet are aggregated, so loading a file again changes nothing; a corrected
+    file needs a new name.  Only months with new trades are written.  Loads and
+    views count from the moment a release names them, both at once, so after a
+    run that was cut short the store is as before and the next run does it all.
     Returns the report rows with ``added_trades``, the trades from these files.
     """
     files = rows.select("file_name").distinct().withColumnRenamed("file_name", "_file")
-    held = _stored_parts(spark, store)
-    if held is not None:
-        known = held.select(F.col("file_name").alias("_known")).distinct()
+    before = find_release(spark, store, CURRENT) or Release(CURRENT, {}, {"loads": []})
+    loads = before.facts["loads"]
+    fresh = rows
+    if loads:
+        known = spark.read.parquet(*loads).select(F.col("file_name").alias("_known")).distinct()
         fresh = rows.join(known, F.col("file_name").eqNullSafe(F.col("_known")), "left_anti")
-    else:
-        fresh = rows
     timed = H.enrich_trades(fresh, keep=("file_name",)).filter(F.col("trade_time").isNotNull())
-    write_parquet(H.partial_stats(timed, ["file_name", "symbol", "trade_month"]), f"{store}/loads/{uuid.uuid4().hex}")
+    key, folder = ["file_name", "symbol", "trade_month"], new_folder(store)
+    write_parquet(H.with_ends(H.partial_stats(timed, key), H.first_and_last(timed, key), key), f"{folder}/load")
+
+    loads = [*loads, f"{folder}/load"]
+    parts = spark.read.parquet(*loads)
+    changed = [r[0] for r in spark.read.parquet(loads[-1]).select("trade_month").distinct().collect()]
+    if changed:
+        own = parts.filter(F.col("trade_month").isin(changed))
+        merged = own.groupBy("symbol", "trade_month").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        views = H.with_open_close(H.merge_months(own), merged).select(*H.MARKET_REPORT_COLUMNS, F.col("trade_month").alias("month"))
+        write_parquet(views.repartition("month"), f"{folder}/views", ["month"])
+    tables = before.tables | {month: f"{folder}/views/month={month}" for month in changed}
+    publish(spark, store, Release(CURRENT, tables, {"loads": loads}))
 
-    parts = _stored_parts(spark, store)
     given = parts.join(files, F.col("file_name").eqNullSafe(F.col("_file")), "left_semi")
     added = stage_small(given.groupBy("symbol", "trade_month").agg(F.sum("n").alias("added_trades")))
-    months = added.select("trade_month").distinct()
-    views = H.merge_months(parts.join(months, "trade_month", "left_semi")).select(*H.MARKET_REPORT_COLUMNS)
-    (
-        views.repartition("trade_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_month")
-        .parquet(f"{store}/views")
-    )
-    report = spark.read.schema(views.schema).parquet(f"{store}/views").join(added, ["symbol", "trade_month"])
-    return report.select("symbol", "trade_month", "added_trades", *H.MARKET_REPORT_COLUMNS[2:])
+    months = [r[0] for r in added.select("trade_month").distinct().collect()]
+    report = read_monthly_views(spark, store, months or None)
+    same = F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("trade_month") == F.col("_month"))
+    added = added.select(F.col("symbol").alias("_symbol"), F.col("trade_month").alias("_month"), "added_trades")
+    return report.join(added, same).select("symbol", "trade_month", "added_trades", *H.MARKET_REPORT_COLUMNS[2:])
 
 
 def monthly_update_job(spark: SparkSession, root: str, out_dir: str | None = None, arrived: str = "trades-2026-06") -> DataFrame:
@@ -233,7 +243,7 @@ def monthly_update_job(spark: SparkSession, root: str, out_dir: str | None = Non
     store = out_dir or fresh_dir(spark, "tapelake", "monthly_views")
     tape = read_trade_tape(spark, root)
     new = F.coalesce(F.col("file_name").contains(arrived), F.lit(False))
-    if _stored_parts(spark, store) is None:
+    if find_release(spark, store, CURRENT) is None:
         update_monthly_views(spark, tape.filter(~new), store)
     return update_monthly_views(spark, tape.filter(new), store)
 
