@@ -13,6 +13,13 @@ from tapelake.operators.topn import top_n_per_group
 from tapelake.schemas import SPEED_ITEM_COLUMNS
 
 DEFAULT_RECENT = 50
+#: Event times from here on (the year 9999) can't be shown as timestamps.
+LAST_TIMESTAMP_MS = 253_402_300_800_000
+
+
+def event_time():
+    """The items' event time; NULL where it is too far off for a timestamp."""
+    return F.timestamp_millis(F.when(F.col("timestamp").between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS - 1), F.col("timestamp")))
 
 
 def upsert_latest(items: DataFrame, keys: list[str] | None = None, order: list[str] | None = None) -> DataFrame:
@@ -84,10 +91,17 @@ def same_millisecond_collisions(log: DataFrame) -> DataFrame:
     )
 
 
+def _lag_ms(written: str):
+    """Milliseconds from event to write; event times beyond the range of microseconds lose the fraction."""
+    micros = F.unix_micros(written)
+    exact = F.try_subtract(micros, F.try_multiply("timestamp", F.lit(1000))) / F.lit(1000.0)
+    return F.coalesce(exact, micros / F.lit(1000.0) - F.col("timestamp").cast("double"))
+
+
 def ingest_lag_summary(log: DataFrame, late_ms: float = 60_000.0) -> DataFrame:
     """Per symbol: delay from event time to first write, over distinct writes (replays ignored)."""
     first_write = log.groupBy("seq", "symbol", "timestamp").agg(F.min("updated_at").alias("first_write"))
-    lag = (F.unix_micros("first_write") - F.col("timestamp") * F.lit(1000)) / F.lit(1000.0)
+    lag = _lag_ms("first_write")
     return (
         first_write.withColumn("lag_ms", lag)
         .groupBy("symbol")
@@ -107,7 +121,7 @@ def ingest_lag_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     percentiles merge mergeable sketches across tasks.
     """
     first_write = log.groupBy("seq", "symbol", "timestamp").agg(F.min("updated_at").alias("first_write"))
-    lag = (F.unix_micros("first_write") - F.col("timestamp") * F.lit(1000)) / F.lit(1000.0)
+    lag = _lag_ms("first_write")
     q = F.percentile_approx(lag, [0.5, 0.95, 0.99], accuracy)
     return first_write.groupBy("symbol").agg(F.count(F.lit(1)).alias("items"), q.alias("_q")).select(
         "symbol", "items", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"), F.col("_q")[2].alias("p99_lag_ms")
@@ -118,9 +132,10 @@ def rolling_metrics(items: DataFrame, size: str = "5 minutes", slide: str = "1 m
     """Sliding event-time windows per symbol: trades, total and mean value, VWAP.
 
     Works on a batch or a streaming DataFrame (add a watermark for append
-    mode).  Each item lands in size/slide windows.
+    mode).  Each item lands in size/slide windows; one whose time is too far
+    off for a timestamp is in none.
     """
-    ts = F.timestamp_millis("timestamp") if "event_time" not in items.columns else F.col("event_time")
+    ts = event_time() if "event_time" not in items.columns else F.col("event_time")
     return (
         items.groupBy("symbol", F.window(ts, size, slide).alias("w"))
         .agg(

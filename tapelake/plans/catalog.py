@@ -7,7 +7,9 @@ from tapelake.plans import ingest_jobs as I
 from tapelake.plans import live_jobs as L
 from tapelake.plans import probe_jobs as R
 from tapelake.plans import serving_jobs as S
+from tapelake.streaming import hourly as HO
 from tapelake.streaming import monitor as M
+from tapelake.streaming import publish as PU
 from tapelake.streaming import recent as RC
 from tapelake.streaming import rolling as RO
 from tapelake.streaming import speed as SP
@@ -31,6 +33,7 @@ JOBS = {
     "trade_tape_quarantine": H.trade_tape_quarantine_job,
     "duplicate_trades": H.duplicate_trades_job,
     "batch_views_job": H.batch_views_job,
+    "view_release_job": H.view_release_job,
     "baseline_refresh_job": H.baseline_refresh_job,
     "monthly_update_job": H.monthly_update_job,
     "baselines_for_month": H.baselines_for_month_job,
@@ -82,4 +85,7 @@ JOBS = {
     "recent_trades_stream": RC.recent_trades_stream_job,
     "rolling_trade_metrics_append": RO.rolling_trade_metrics_append_job,
     "monitor_stream": M.monitor_stream_job,
+    "monitor_refresh_stream": M.monitor_refresh_stream_job,
+    "live_store_job": HO.live_store_job,
+    "live_publish_stream": PU.live_publish_stream_job,
 }

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.operators import baselines as B
 from tapelake.operators import history as H
 from tapelake.operators import quality as Q
+from tapelake.plans.baseline_versions import publish_baselines
 from tapelake.plans.common import job_dir, month_bounds_micros, table, trades
 from tapelake.functions.columns import month_from_file, stage_small, symbol_from_file
 from tapelake.schemas import TRADE_COLUMNS
@@ -164,12 +167,14 @@ def batch_views_from_csv(spark: SparkSession, paths: str | list[str], out_dir: s
 
 
 def baseline_refresh_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Baselines from each symbol's latest month, gaps filled from ``baseline_defaults``; written for serving."""
+    """Baselines from each symbol's latest month, gaps filled from ``baseline_defaults``; published for serving.
+
+    Each refresh is a version of its own, so readers of the one before go on.
+    """
     out = out_dir or job_dir(spark, "baseline_refresh", root)
     monthly = H.monthly_stats(trades(spark, root))
     result = B.latest_month_baselines(monthly, table(spark, root, "baseline_defaults"))
-    write_parquet(result, f"{out}/baselines")
-    return spark.read.parquet(f"{out}/baselines")
+    return publish_baselines(spark, f"{out}/baselines", result, since=int(time.time())).read(spark, "baselines")
 
 
 def baselines_for_month_job(spark: SparkSession, root: str, month: str = "2026-05") -> DataFrame:

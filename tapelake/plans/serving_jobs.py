@@ -116,9 +116,14 @@ def live_dashboard_job(spark: SparkSession, root: str, out_dir: str | None = Non
     baselines = baseline_refresh_job(spark, root, out)
     health, stress, ticker, trends = panels(items, table(spark, root, "watchlist"), table(spark, root, "watch_pairs"), baselines, as_of)
     write_parquet(P.snapshot_document(health, stress, ticker, trends).coalesce(1), f"{out}/snapshot")
+    return scored_panels(health, stress)
+
+
+def scored_panels(health: DataFrame, stress: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Liquidity health and contagion as rows of one table: ``panel, name, score, status, badge`` (after ``by``)."""
 
     def scored(panel: DataFrame, title: str, name: str, score: str) -> DataFrame:
-        return panel.select(F.lit(title).alias("panel"), F.col(name).alias("name"), F.col(score).alias("score"), "status", "badge")
+        return panel.select(*(by or []), F.lit(title).alias("panel"), F.col(name).alias("name"), F.col(score).alias("score"), "status", "badge")
 
     return scored(health, "liquidity_health", "symbol", "ratio").unionByName(scored(stress, "contagion", "pair", "correlation"))
 
@@ -128,7 +133,7 @@ def liquidity_incidents_job(spark: SparkSession, root: str) -> DataFrame:
     return P.liquidity_incidents(liquidity_health_history_job(spark, root))
 
 
-def _grid(df: DataFrame, start: int, end: int, step: int = 3600) -> DataFrame:
+def at_hours(df: DataFrame, start: int, end: int, step: int = 3600) -> DataFrame:
     """Each row of a small dimension table repeated at every as-of point of the grid."""
     return df.withColumn("as_of", F.explode(F.sequence(F.lit(start), F.lit(end), F.lit(step)))).withColumn(
         "as_of", F.timestamp_seconds("as_of")
@@ -144,7 +149,7 @@ def liquidity_health_history_job(
     spans = stage(L.holder_spans(log.join(watchlist.select("symbol"), "symbol", "left_semi"), lo, hi, newest=n))
     newest = L.newest_per_point(L.expand_spans(spans), n)
     means = newest.groupBy("as_of", "symbol").agg((F.sum("volume_usd") / F.count(F.lit(1))).alias("mean_value"))
-    return P.liquidity_health(means, _grid(watchlist, lo, hi), baselines, by=["as_of"])
+    return P.liquidity_health(means, at_hours(watchlist, lo, hi), baselines, by=["as_of"])
 
 
 def contagion_history_job(spark: SparkSession, root: str, start: str = HISTORY_START, end: str = HISTORY_END) -> DataFrame:
@@ -155,4 +160,4 @@ def contagion_history_job(spark: SparkSession, root: str, start: str = HISTORY_S
     spans = stage(L.holder_spans(log.join(_pair_symbols(pairs).distinct(), "symbol", "left_semi"), lo, hi, newest=1))
     latest = L.newest_per_point(L.expand_spans(spans), 1)
     dev = P.vwap_deviation(latest, baselines, by=["as_of"])
-    return P.contagion(_grid(pairs, lo, hi), dev, by=["as_of"])
+    return P.contagion(at_hours(pairs, lo, hi), dev, by=["as_of"])

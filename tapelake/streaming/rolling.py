@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.operators.live import rolling_metrics
+from tapelake.operators.live import event_time, rolling_metrics
 from tapelake.plans.common import stream_dir
 from tapelake.schemas import SPEED_ITEM_SCHEMA
 from tapelake.sources.streams import read_table_stream
@@ -17,11 +17,13 @@ def windowed_items(items: DataFrame, lateness: str = "10 minutes") -> DataFrame:
 
     Each (symbol, millisecond) counts once, as its latest write: writes are
     held until the watermark passes their event time, so the outcome does not
-    depend on how they were spread over tasks or micro-batches.
+    depend on how they were spread over tasks or micro-batches.  Items whose
+    time is too far off for a timestamp are left out.
     """
     latest = F.max_by(F.struct("quantity", "volume_usd"), F.struct("seq", "updated_at"))
     return (
-        items.withColumn("event_time", F.timestamp_millis("timestamp"))
+        items.filter(event_time().isNotNull())
+        .withColumn("event_time", event_time())
         .withWatermark("event_time", lateness)
         .groupBy("symbol", "event_time")
         .agg(latest.alias("_item"))

@@ -7,27 +7,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapelake.operators.ingest import ITEM_COLUMNS, parse_trade_payloads, publishable_records, rejects, to_speed_items
-from tapelake.operators.live import upsert_latest
 from tapelake.plans.common import stream_dir
 from tapelake.schemas import FEED_MESSAGE_SCHEMA
 from tapelake.sources.sinks import publish_records, write_parquet
 from tapelake.sources.streams import read_stream, read_table_stream
 from tapelake.sources.tables import read_table
+from tapelake.streaming.item_store import ItemStore
 
 
 def ingest_batch(out_dir: str):
     """A ``foreachBatch`` function writing items, rejects and counts under ``batch_id=<id>``.
 
     Overwriting the batch's own folders makes a replayed batch idempotent.
-    The parsed batch is persisted because three outputs read it.
+    The parsed batch is persisted because three outputs read it.  The items
+    also join the store of :func:`stored_items`.
     """
+    store = None
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        nonlocal store
+        store = store or item_store(batch.sparkSession, out_dir)
         parsed = parse_trade_payloads(batch.select("seq", "payload")).withColumn("updated_at", F.current_timestamp())
         parsed.persist()
         try:
             items = to_speed_items(parsed, updated_at=F.col("updated_at"))
             write_parquet(items, f"{out_dir}/speed_log/batch_id={batch_id}")
+            store.add(f"{out_dir}/speed_log/batch_id={batch_id}", batch_id)
             write_parquet(rejects(parsed), f"{out_dir}/rejects/batch_id={batch_id}")
             counts = parsed.groupBy().agg(
                 F.count_if(F.col("reason").isNull()).alias("processed"),
@@ -62,8 +67,11 @@ def record_items(records: DataFrame) -> DataFrame:
 def start_record_store(records: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:
     """Store a stream of published records under ``<out_dir>/speed_log``, one folder per micro-batch."""
 
+    store = item_store(records.sparkSession, out_dir)
+
     def run(batch: DataFrame, batch_id: int) -> None:
         write_parquet(record_items(batch), f"{out_dir}/speed_log/batch_id={batch_id}")
+        store.add(f"{out_dir}/speed_log/batch_id={batch_id}", batch_id)
 
     writer = records.writeStream.foreachBatch(run).option("checkpointLocation", f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -80,10 +88,14 @@ def producer_to_store_stream_job(spark: SparkSession, root: str, out_dir: str |
     return stored_items(spark, out)
 
 
+def item_store(spark: SparkSession, out_dir: str) -> ItemStore:
+    """The store that an ingest stream keeps beside its log, merged as batches come in."""
+    return ItemStore(spark, f"{out_dir}/items")
+
+
 def stored_items(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The speed table: the appended log upserted to the latest write per symbol and millisecond."""
-    log = spark.read.parquet(f"{out_dir}/speed_log")
-    return upsert_latest(log).select(*ITEM_COLUMNS)
+    """The speed table: the latest write per symbol and millisecond."""
+    return item_store(spark, out_dir).items().select(*ITEM_COLUMNS)
 
 
 def speed_ingest_stream_job(spark: SparkSession, root: str, out_dir: str | None = None, max_files: int | None = None) -> DataFrame:
