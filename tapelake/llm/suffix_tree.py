@@ -30,7 +30,7 @@ END = np.uint64(0x5EED)
 COMMON = 2_000_000
 #: Hash ranges in which sequences are counted, and bits of a hash that a sieve tells apart at most.
 _BUCKETS, _SIEVE_BITS = 4096, 28
-_BLOCK = 16 << 20
+_BLOCK = 8 << 20
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -113,24 +113,64 @@ def _add_up(left: np.ndarray, right: np.ndarray, n: np.ndarray) -> tuple[np.ndar
     return key[new], left[order[new]], right[order[new]], sums
 
 
+def _cut(key: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
+    """Columns in order of ``key``, each packed into one binary value per range of hashes."""
+    cuts = np.r_[np.searchsorted(key, np.arange(_BUCKETS, dtype=np.uint64) << np.uint64(52)), len(key)]
+    return [pa.Array.from_buffers(pa.binary(), _BUCKETS, [None, pa.py_buffer((cuts * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
+
+
+def _sieve_of_repeats(texts: DataFrame, sieves: list[np.ndarray]) -> np.ndarray:
+    """A sieve of the sequences one word longer than the last sieve's that occur more than once.
+
+    Most occur once, so only four bytes of each hash travel; with the range
+    they lie in that tells 44 bits apart.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(sieves)
+    width = _SIEVE_BITS - 12
+
+    def pack(batches):
+        for batch in blocks(batches, max_bytes=_BLOCK):
+            key, n = np.unique(_sequences(*_tokens(batch), shared.value)[-1][1], return_counts=True)
+            key = np.repeat(key, np.minimum(n, 2))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), *_cut(key, [(key >> np.uint64(20)).astype(np.uint32)])], names=["bucket", "rest"])
+
+    def unpack(batches):
+        rests: dict[int, list] = {}
+        for batch in batches:
+            for bucket, rest in zip(batch.column("bucket").to_pylist(), batch.column("rest").to_pylist()):
+                rests.setdefault(bucket, []).append(rest)
+        for bucket, parts in rests.items():
+            rest = np.sort(np.frombuffer(b"".join(parts), np.uint32))
+            bits = np.zeros(1 << width, bool)
+            bits[rest[1:][rest[1:] == rest[:-1]] >> np.uint32(32 - width)] = True
+            yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], names=["bucket", "bits"])
+
+    packed = map_batches(texts, pack, "bucket bigint, rest binary").repartition("bucket")
+    found = _write(map_batches(packed, unpack, "bucket bigint, bits binary")).toArrow()
+    sieve = np.zeros((_BUCKETS, 1 << (width - 6)), np.uint64)
+    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"]):
+        sieve[bucket] = np.frombuffer(bits.as_buffer(), np.uint64)
+    return sieve.ravel()
+
+
 def _repeated(texts: DataFrame, sieves: list[np.ndarray], least: int) -> DataFrame:
     """Sequences one word longer than the last sieve's that occur ``least`` times: ``key, context, suffix, n``.
 
     ``context`` is the hash without the last word, ``suffix`` that without the
-    first.  Counts travel as packed arrays, one row per range of hashes.
+    first.  Counts travel as packed arrays, one row per range of hashes, and
+    only of sequences that pass a sieve of repeated ones.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(sieves)
+    repeats = _sieve_of_repeats(texts, sieves) if least > 1 else None
+    shared = texts.sparkSession.sparkContext.broadcast((sieves, repeats))
 
     def pack(batches):
         for batch in blocks(batches, max_bytes=_BLOCK):
-            found = _sequences(*_tokens(batch), shared.value)
-            (places, parts), at = found[-2], found[-1][0]
+            sieves, repeats = shared.value
+            (places, parts), (at, longer) = _sequences(*_tokens(batch), sieves)[-2:]
+            at = at if repeats is None else at[_passes(repeats, longer)]
             right = np.searchsorted(places, at)
             key, *columns = _add_up(parts[right - 1], parts[right], np.ones(len(at), np.int64))
-            cuts = np.searchsorted(key, np.arange(_BUCKETS, dtype=np.uint64) << np.uint64(52))
-            cuts = np.r_[cuts, len(key)].astype(np.int32) * 8
-            blobs = [pa.Array.from_buffers(pa.binary(), _BUCKETS, [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), *blobs], names=["bucket", "context", "suffix", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(_BUCKETS)), *_cut(key, columns)], names=["bucket", "context", "suffix", "n"])
 
     def unpack(batches):
         parts = [[np.frombuffer(b"".join(batch.column(c).to_pylist()), t) for c, t in (("context", np.uint64), ("suffix", np.uint64), ("n", np.int64))] for batch in batches]
