@@ -79,12 +79,12 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """Posterior bad rate of each host: ``host, bad_rate, lower, upper`` (normal bounds at ``z``).
 
     ``outcomes`` has ``url`` and ``bad`` (0 or 1); rows with a null in either are
-    left out.  Outcomes are summed per host before anything else is shuffled,
+    left out, and so are urls without a host.  Outcomes are summed per host before anything else is shuffled,
     so a host with a large share of all pages is one row afterwards.
     """
     host = url_host(F.col("url"))
     hosts = (
-        outcomes.where(F.col("bad").isNotNull() & F.col("url").isNotNull())
+        outcomes.where(F.col("bad").isNotNull() & (host != ""))
         .groupBy(host.alias("host"))
         .agg(F.sum("bad").alias("bad"), F.count("*").alias("n"))
         .withColumn("domain", F.substring_index("host", ".", -2))
@@ -109,8 +109,8 @@ def judge_urls(pages: DataFrame, reputation: DataFrame, rules: list[tuple[str, s
     with one of the added names are replaced.
     """
     added = {"host", "path", "rule", "verdict", "bad_rate"}
-    found = pages.select(*[c for c in pages.columns if c.lower() not in added], url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
-    keep = found.columns
+    found = pages.select(*[F.col(f"`{c}`") for c in pages.columns if c.lower() not in added], url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    keep = [F.col(f"`{c}`") for c in found.columns]
     found = found.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), list(rules)))
     known = reputation.select(F.col("host").alias("_host"), F.col("bad_rate"), F.col("lower").alias("_lower"))
     judged = found.join(known, found["host"] == known["_host"], "left")

@@ -69,7 +69,7 @@ class ToxicWords:
         return sentence, text, np.logaddexp(0, total)
 
 
-def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_docs: int, max_words: int) -> DataFrame:
+def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_docs: int) -> DataFrame:
     """A sample of labelled documents: ``toxic``, ``weight``, and by word ``features`` and ``sentences``."""
 
     def words(batches):
@@ -77,10 +77,9 @@ def _labelled_sentences(docs: DataFrame, labels: DataFrame, id_col: str, max_doc
             found = split_words(batch.column("text"), NOT_ALNUM, fold=True)
             sentence, _ = _sentences(found)
             features = _features(found).view(np.int64)
-            short = np.flatnonzero(found.counts() <= max_words)
-            rows = [slice(found.first[i], found.first[i + 1]) for i in short]
+            rows = [slice(a, b) for a, b in zip(found.first, found.first[1:])]
             lists = [pa.array([features[:, r].ravel() for r in rows], pa.list_(pa.int64())), pa.array([sentence[r].astype(np.int32) for r in rows], pa.list_(pa.int32()))]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(short)) for c in ("toxic", "weight")), *lists], names=["toxic", "weight", "features", "sentences"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), batch.column("weight"), *lists], names=["toxic", "weight", "features", "sentences"])
 
     known = labels.select(F.col(id_col).alias("_id"), F.col("toxic").cast("int").alias("toxic")).where("_id is not null and toxic in (0, 1)")
     totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
@@ -119,17 +118,17 @@ def _feature_counts(sample: DataFrame, chosen: np.ndarray) -> pa.Table:
     return map_batches(sample, count, "toxic int, weight double, n bigint, sentence array<bigint>, feature array<bigint>, times array<bigint>").toArrow()
 
 
-def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_docs: int = 3000, max_words: int = 3000, features: int = 500, steps: int = 400, decay: float = 1e-4) -> ToxicWords:
+def fit_toxic_words(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_docs: int = 3000, features: int = 500, steps: int = 400, decay: float = 1e-4) -> ToxicWords:
     """Fit sentence weights to ``labels`` (``id_col``, ``toxic`` 0 or 1; others are left out).
 
     Uses a sample of at most ``max_docs`` labelled documents, chosen by hash,
-    half of each label and weighted back to their shares, of at most
-    ``max_words`` words each.  The ``features`` words and stems whose presence
+    half of each label and weighted back to their shares, each with its whole
+    text.  The ``features`` words and stems whose presence
     says most about the label get a weight; they are chosen by Spark, and only
     their counts reach the driver.  Without labels of both kinds the
     model has no words and a constant score.
     """
-    sample = stage(_labelled_sentences(docs, labels, id_col, max_docs, max_words))
+    sample = stage(_labelled_sentences(docs, labels, id_col, max_docs))
     size, bad = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if bad in (0, size):
         return ToxicWords(np.zeros(0, np.uint64), np.zeros(0), 8.0 if bad else -8.0)
