@@ -17,12 +17,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapelake.functions.columns import stage
 from tapelake.llm.tasks import map_batches
 from tapelake.llm.words import BLANKS, blocks, join_hashes, split_words
+from tapelake.sources.streams import remove
 
 #: The token that ends every text.
 END = np.uint64(0x5EED)
@@ -45,6 +47,13 @@ def _write(df: DataFrame) -> DataFrame:
         conf.unset(_FREE_SHUFFLES) if before is None else conf.set(_FREE_SHUFFLES, before)
 
 
+def _drop(written: DataFrame) -> None:
+    """Remove the folder of a table that :func:`_write` has just made."""
+    files = written.inputFiles()
+    if files:
+        remove(written.sparkSession, files[0].rsplit("/", 1)[0])
+
+
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Token hashes of a block and each text's range of them."""
     found = split_words(batch.column("text"), BLANKS, fold=True)
@@ -119,14 +128,14 @@ def _cut(key: np.ndarray, columns: list[np.ndarray]) -> list[pa.Array]:
     return [pa.Array.from_buffers(pa.binary(), _BUCKETS, [None, pa.py_buffer((cuts * c.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(c))]) for c in columns]
 
 
-def _sieve_of_repeats(texts: DataFrame, sieves: list[np.ndarray]) -> np.ndarray:
+def _sieve_of_repeats(texts: DataFrame, sieves: list[np.ndarray], tokens: int) -> np.ndarray:
     """A sieve of the sequences one word longer than the last sieve's that occur more than once.
 
     Most occur once, so only four bytes of each hash travel; with the range
     they lie in that tells 44 bits apart.
     """
     shared = texts.sparkSession.sparkContext.broadcast(sieves)
-    width = _SIEVE_BITS - 12
+    width = min(_SIEVE_BITS, max(20, tokens.bit_length())) - 12
 
     def pack(batches):
         for batch in blocks(batches, max_bytes=_BLOCK):
@@ -150,17 +159,20 @@ def _sieve_of_repeats(texts: DataFrame, sieves: list[np.ndarray]) -> np.ndarray:
     sieve = np.zeros((_BUCKETS, 1 << (width - 6)), np.uint64)
     for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"]):
         sieve[bucket] = np.frombuffer(bits.as_buffer(), np.uint64)
+    shared.destroy()
     return sieve.ravel()
 
 
-def _repeated(texts: DataFrame, sieves: list[np.ndarray], least: int) -> DataFrame:
+def _repeated(texts: DataFrame, sieves: list[np.ndarray], least: int, tokens: int) -> tuple[DataFrame, Broadcast]:
     """Sequences one word longer than the last sieve's that occur ``least`` times: ``key, context, suffix, n``.
 
+    Also returns what was sent to tasks for it, to be destroyed once the table is written.
+
     ``context`` is the hash without the last word, ``suffix`` that without the
     first.  Counts travel as packed arrays, one row per range of hashes, and
     only of sequences that pass a sieve of repeated ones.
     """
-    repeats = _sieve_of_repeats(texts, sieves) if least > 1 else None
+    repeats = _sieve_of_repeats(texts, sieves, tokens) if least > 1 else None
     shared = texts.sparkSession.sparkContext.broadcast((sieves, repeats))
 
     def pack(batches):
@@ -181,7 +193,7 @@ def _repeated(texts: DataFrame, sieves: list[np.ndarray], least: int) -> DataFra
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["key", "context", "suffix", "n"])
 
     packed = map_batches(texts, pack, "bucket bigint, context binary, suffix binary, n binary")
-    return map_batches(packed.repartition("bucket"), unpack, "key bigint, context bigint, suffix bigint, n bigint")
+    return map_batches(packed.repartition("bucket"), unpack, "key bigint, context bigint, suffix bigint, n bigint"), shared
 
 
 def _with_parts(sequences: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -223,15 +235,23 @@ def grow_tree(texts: DataFrame, depth: int = 2, least: int = 2) -> tuple[DataFra
     base = F.log10((F.col("n") + 0.5) / 0.5)
     entries = counts.select("key", "n", F.lit(1).alias("known"), base.alias("base"), F.lit(0).cast("float").alias("gain"))
     shorter, sieves = counts.where(F.col("n") >= least).select("key", "n", (base + unseen).alias("log_p")), []
+    steps = [counts]
     for level in range(depth):
-        known = _with_parts(_repeated(texts, sieves, least), shorter)
+        repeated, shared = _repeated(texts, sieves, least, tokens)
+        known = _with_parts(repeated, shorter)
+        shared.destroy()
+        steps.append(known)
         sieves.append(_sieve(known))
         shorter, contexts = _add_level(known)
         shorter = _write(shorter) if level < depth - 1 else shorter
+        steps += [contexts, *([shorter] if level < depth - 1 else [])]
         for gains in (shorter.where("gain <> 0"), contexts):
             entries = entries.unionByName(gains.select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain"))
     entries = entries.groupBy("key").agg(F.max("n").alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base"), F.sum("gain").cast("float").alias("gain"))
-    return _write(entries), sieves, tokens, unseen
+    entries = _write(entries)
+    for step in steps:  # tables written above, which nothing reads any more
+        _drop(step)
+    return entries, sieves, tokens, unseen
 
 
 def _most_frequent(entries: DataFrame) -> tuple[Column, list[np.ndarray]]:
