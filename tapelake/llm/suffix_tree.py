@@ -155,7 +155,9 @@ def _sieve_of_repeats(texts: DataFrame, sieves: list[np.ndarray], tokens: int) -
             yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())], names=["bucket", "bits"])
 
     packed = map_batches(texts, pack, "bucket bigint, rest binary").repartition("bucket")
-    found = _write(map_batches(packed, unpack, "bucket bigint, bits binary")).toArrow()
+    written = _write(map_batches(packed, unpack, "bucket bigint, bits binary"))
+    found = written.toArrow()
+    _drop(written)
     sieve = np.zeros((_BUCKETS, 1 << (width - 6)), np.uint64)
     for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"]):
         sieve[bucket] = np.frombuffer(bits.as_buffer(), np.uint64)
@@ -266,7 +268,7 @@ def _most_frequent(entries: DataFrame) -> tuple[Column, list[np.ndarray]]:
     rows = entries.where(size >= limit).select("key", "known", "base", "gain").toArrow()
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return size >= limit, [keys[order], *(rows[c].to_numpy()[order].astype(np.float32 if c == "known" else np.float64) for c in ("known", "base", "gain"))]
+    return size >= limit, [keys[order], *(rows[c].to_numpy()[order].astype(kind) for c, kind in (("known", np.uint8), ("base", np.float64), ("gain", np.float32)))]
 
 
 def score_texts(docs: DataFrame, learn_from: Column, depth: int = 2, least: int = 2) -> DataFrame:
