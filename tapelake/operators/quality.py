@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapelake.functions.columns import month_from_file, stage_small, symbol_from_file, utc_month
+from tapelake.functions.columns import month_from_file, stage, stage_small, symbol_from_file, utc_month
 from tapelake.schemas import TRADE_COLUMNS
 
 REQUIRED_TRADE_CELLS = ["trade_id", "price", "quantity", "trade_time"]
@@ -101,3 +101,31 @@ def duplicate_trades(rows: DataFrame, max_broadcast_rows: int = 1_000_000) -> Da
     return per_trade.filter(F.col("copies") >= 2).select(
         "symbol", "trade_id", "copies", "files", (~same).alias("differing")
     )
+
+
+def agreed_trades(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per historical trade on which all files agree, and the rows that are kept apart with a ``reason``.
+
+    A trade is a symbol and trade id.  Its rows with all required cells must
+    agree in price, quantity and time (NaN equals NaN); ``copies`` and ``files``
+    say how often and in how many files it stands.  If they disagree, all of
+    them are kept apart as a ``conflict``.  Rows that miss a cell are kept apart
+    for that and never affect a trade.  So copies and rows kept apart add up to
+    all rows.
+    """
+    tagged = split_quarantine(rows).withColumn("symbol", symbol_from_file("file_name"))
+    compared = ["trade_time", "price", "quantity"]
+    per_file = tagged.filter(F.col("reason").isNull()).groupBy("symbol", "trade_id", "file_name").agg(
+        F.count(F.lit(1)).alias("copies"), *[f(c).alias(f"{c}_{f.__name__}") for c in compared for f in (F.min, F.max)]
+    )
+    per_trade = stage(per_file.groupBy("symbol", "trade_id").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("files"),
+        *[f(f"{c}_{f.__name__}").alias(f"{c}_{f.__name__}") for c in compared for f in (F.min, F.max)],
+    ))
+    agree = F.lit(True)
+    for c in compared:
+        agree &= F.col(f"{c}_min") == F.col(f"{c}_max")
+    clean = per_trade.filter(agree).select("symbol", "trade_id", *[F.col(f"{c}_min").alias(c) for c in compared], "copies", "files")
+    conflicts = stage_small(per_trade.filter(~agree).select("symbol", "trade_id", F.lit("conflict").alias("_conflict")), 1_000_000)
+    apart = tagged.join(conflicts, ["symbol", "trade_id"], "left").withColumn("reason", F.coalesce("reason", "_conflict"))
+    return clean, apart.filter(F.col("reason").isNotNull()).select(*rows.columns, "reason")

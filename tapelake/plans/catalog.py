@@ -7,6 +7,7 @@ from tapelake.plans import ingest_jobs as I
 from tapelake.plans import live_jobs as L
 from tapelake.plans import probe_jobs as R
 from tapelake.plans import serving_jobs as S
+from tapelake.streaming import alerts as AL
 from tapelake.streaming import hourly as HO
 from tapelake.streaming import monitor as M
 from tapelake.streaming import publish as PU
@@ -39,6 +40,10 @@ JOBS = {
     "baselines_for_month": H.baselines_for_month_job,
     "batch_trends": H.batch_trends_job,
     "return_correlation": H.return_correlation_job,
+    "clean_history_job": H.clean_history_job,
+    "candle_history_job": H.candle_history_job,
+    "price_drawdowns": H.price_drawdowns_job,
+    "shock_contagion": H.shock_contagion_job,
     # live ingest
     "parse_trade_payloads": I.parse_trade_payloads_job,
     "build_speed_items": I.build_speed_items_job,
@@ -87,5 +92,6 @@ JOBS = {
     "monitor_stream": M.monitor_stream_job,
     "monitor_refresh_stream": M.monitor_refresh_stream_job,
     "live_store_job": HO.live_store_job,
+    "trade_spike_alerts": AL.trade_spike_alerts_job,
     "live_publish_stream": PU.live_publish_stream_job,
 }

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapelake.operators import baselines as B
+from tapelake.operators import candles as C
 from tapelake.operators import history as H
 from tapelake.operators import quality as Q
+from tapelake.operators import risk as R
 from tapelake.plans.baseline_versions import publish_baselines
-from tapelake.plans.common import job_dir, month_bounds_micros, table, trades
-from tapelake.functions.columns import month_from_file, stage_small, symbol_from_file
+from tapelake.plans.common import epoch_seconds, job_dir, month_bounds_micros, table, trades
+from tapelake.functions.columns import month_from_file, stage_small, symbol_from_file, utc_month
 from tapelake.schemas import TRADE_COLUMNS
 from tapelake.session import fresh_dir
 from tapelake.sources.releases import Release, find_release, new_folder, publish
@@ -261,5 +263,42 @@ def return_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     return H.return_correlation(H.daily_returns(H.daily_closes(watched)), pairs)
 
 
+def write_by_symbol(df: DataFrame, out_dir: str, part: str, value) -> DataFrame:
+    """Write rows in folders by ``part``, which holds ``value``, and symbol, and read them back without the folder columns.
+
+    The rows are clustered by folder first; Spark splits a folder with many rows over several tasks.
+    """
+    placed = df.withColumn(part, value).withColumn("of_symbol", F.col("symbol"))
+    write_parquet(placed.hint("rebalance", part, "of_symbol"), out_dir, [part, "of_symbol"])
+    return df.sparkSession.read.schema(df.schema).parquet(out_dir).select(*df.columns)
+
+
+def clean_history_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One agreed row per historical trade under ``<out_dir>/trades``; rows kept apart, with a reason, under ``<out_dir>/quarantine``."""
+    out = out_dir or fresh_dir(spark, "tapelake", "clean_history")
+    clean, apart = Q.agreed_trades(read_trade_tape(spark, root))
+    write_parquet(apart, f"{out}/quarantine")
+    return write_by_symbol(clean, f"{out}/trades", "month", utc_month("trade_time"))
+
+
+def candle_history_job(spark: SparkSession, root: str, out_dir: str | None = None, live_from: str = "2026-07-01 00:00") -> DataFrame:
+    """Price bars over history and the live market in one series, written by interval and symbol."""
+    out = out_dir or fresh_dir(spark, "tapelake", "candles")
+    market = C.joined_market(tag_symbol(read_trade_tape(spark, root)), table(spark, root, "speed_log"), epoch_seconds(live_from) * 1_000_000)
+    return write_by_symbol(C.price_bars(market), out, "interval", F.col("bar"))
+
+
+def price_drawdowns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Deepest fall of each symbol's price over the whole history."""
+    return R.price_drawdowns(tag_symbol(read_trade_tape(spark, root)))
+
+
+def shock_contagion_job(spark: SparkSession, root: str, start: str = "2026-04-01 00:00", end: str = "2026-07-01 00:00") -> DataFrame:
+    """How often a price shock in one watched symbol is followed by one in another within the next hour."""
+    symbols = table(spark, root, "watchlist").select("symbol").distinct()
+    watched = tag_symbol(read_trade_tape(spark, root)).join(symbols, "symbol", "left_semi")
+    return R.shock_contagion(R.hourly_returns(watched, epoch_seconds(start) // 3600, epoch_seconds(end) // 3600), symbols)
+
+
 def batch_trends_job(spark: SparkSession, root: str) -> DataFrame:
     return B.batch_trends(table(spark, root, "watchlist"), table(spark, root, "baseline_defaults"))
