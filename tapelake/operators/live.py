@@ -128,30 +128,30 @@ def ingest_lag_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def rolling_metrics(items: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Sliding event-time windows per symbol: trades, total and mean value, VWAP.
-
-    Works on a batch or a streaming DataFrame (add a watermark for append
-    mode).  Each item lands in size/slide windows; one whose time is too far
-    off for a timestamp is in none.
+def rolling_metrics(items: DataFrame, minutes: int = 5, every: int = 1) -> DataFrame:
+    """Sliding event-time windows of ``minutes``, one starting ``every`` so many: trades, total and mean value, VWAP.
+
+    Items are first summed in panes as long as the slide, of which each window
+    merges a fixed number; so what is repeated for every window is a pane's
+    sums, never an item.  Works on a batch or a streaming DataFrame (add a
+    watermark for append mode).  An item whose time is too far off for a
+    timestamp is in no window.
     """
+    if minutes % every:
+        raise ValueError("a window must be made of whole slides")
     ts = event_time() if "event_time" not in items.columns else F.col("event_time")
-    return (
-        items.groupBy("symbol", F.window(ts, size, slide).alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("trades"),
-            F.sum("volume_usd").alias("total_value"),
-            F.sum("quantity").alias("_qty"),
-        )
-        .select(
-            "symbol",
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "trades",
-            "total_value",
-            (F.col("total_value") / F.col("trades")).alias("mean_value"),
-            F.try_divide(F.col("total_value"), F.col("_qty")).alias("vwap"),
-        )
+    panes = items.groupBy("symbol", F.window(ts, f"{every} minutes").alias("_pane")).agg(
+        F.count(F.lit(1)).alias("trades"), F.sum("volume_usd").alias("total_value"), F.sum("quantity").alias("_qty")
+    )
+    windows = panes.groupBy("symbol", F.window(F.window_time("_pane"), f"{minutes} minutes", f"{every} minutes").alias("w"))
+    return windows.agg(*[F.sum(c).alias(c) for c in ("trades", "total_value", "_qty")]).select(
+        "symbol",
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "trades",
+        "total_value",
+        (F.col("total_value") / F.col("trades")).alias("mean_value"),
+        F.try_divide(F.col("total_value"), F.col("_qty")).alias("vwap"),
     )
 
 

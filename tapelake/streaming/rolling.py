@@ -31,8 +31,8 @@ def windowed_items(items: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     )
 
 
-def start_rolling_append(items: DataFrame, out_dir: str, size="5 minutes", slide="1 minute", lateness="10 minutes", available_now=True) -> StreamingQuery:
-    metrics = rolling_metrics(windowed_items(items, lateness), size, slide)
+def start_rolling_append(items: DataFrame, out_dir: str, minutes: int = 5, every: int = 1, lateness="10 minutes", available_now=True) -> StreamingQuery:
+    metrics = rolling_metrics(windowed_items(items, lateness), minutes, every)
     writer = (
         metrics.writeStream.outputMode("append")
         .format("parquet")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,8 +19,9 @@ def ingest_batch(out_dir: str):
     """A ``foreachBatch`` function writing items, rejects and counts under ``batch_id=<id>``.
 
     Overwriting the batch's own folders makes a replayed batch idempotent.
-    The parsed batch is persisted because three outputs read it.  The items
-    also join the store of :func:`stored_items`.
+    The parsed batch is persisted because two outputs read it; messages are
+    counted while the items are written, without a pass of their own.  The
+    items also join the store of :func:`stored_items`.
     """
     store = None
 
@@ -30,15 +31,18 @@ def ingest_batch(out_dir: str):
         parsed = parse_trade_payloads(batch.select("seq", "payload")).withColumn("updated_at", F.current_timestamp())
         parsed.persist()
         try:
-            items = to_speed_items(parsed, updated_at=F.col("updated_at"))
-            write_parquet(items, f"{out_dir}/speed_log/batch_id={batch_id}")
-            store.add(f"{out_dir}/speed_log/batch_id={batch_id}", batch_id)
-            write_parquet(rejects(parsed), f"{out_dir}/rejects/batch_id={batch_id}")
-            counts = parsed.groupBy().agg(
+            seen = Observation("ingest")
+            counted = parsed.observe(
+                seen,
                 F.count_if(F.col("reason").isNull()).alias("processed"),
                 F.count_if(F.col("reason").isNotNull()).alias("errors"),
             )
-            write_parquet(counts, f"{out_dir}/counts/batch_id={batch_id}")
+            items = to_speed_items(counted, updated_at=F.col("updated_at"))
+            write_parquet(items, f"{out_dir}/speed_log/batch_id={batch_id}")
+            store.add(f"{out_dir}/speed_log/batch_id={batch_id}", batch_id)
+            write_parquet(rejects(parsed), f"{out_dir}/rejects/batch_id={batch_id}")
+            counts = [(seen.get["processed"], seen.get["errors"])]
+            write_parquet(batch.sparkSession.createDataFrame(counts, "processed bigint, errors bigint").coalesce(1), f"{out_dir}/counts/batch_id={batch_id}")
         finally:
             parsed.unpersist()
 
