@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapelake.functions.columns import keep_rows
 from tapelake.operators.history import enrich_trades, monthly_volatility
 from tapelake.operators.ingest import parse_trade_payloads
 from tapelake.plans.common import month_bounds_micros, stream_dir
@@ -37,7 +36,9 @@ def start_spike_alerts(messages: DataFrame, thresholds: DataFrame, out_dir: str,
     numbers of alarms only, not of all messages.
     """
     parsed = parse_trade_payloads(messages.select("seq", "payload"))
-    trades = keep_rows(parsed, F.col("reason").isNull()).withColumn("trade_value", F.col("price") * F.col("quantity"))
+    fields = F.struct("seq", "symbol", "trade_time", "price", "quantity", (F.col("price") * F.col("quantity")).alias("trade_value"))
+    # Unpacked from an array, so that no condition of the join is computed by parsing each message again.
+    trades = parsed.select(F.explode(F.when(F.col("reason").isNull(), F.array(fields))).alias("trade")).select("trade.*")
     alarms = trades.join(thresholds, "symbol").filter(F.col("trade_value") > F.col("threshold"))
     alarms = alarms.select("seq", "symbol", "trade_time", "price", "quantity", "trade_value", "threshold").dropDuplicates(["seq"])
     writer = alarms.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{out_dir}/_checkpoint")
