@@ -303,3 +303,22 @@ def test_a_group_larger_than_a_shard_splits_no_other(spark):
     assert len(sharded) == len(rows) and len(loads) == 8 and loads.max() / loads.min() < 1.03
     spread = sharded.groupby("text").shard.nunique()
     assert list(spread[spread > 1].index) == ["hot copy " * 10]
+
+
+def test_linked_documents_gather_where_most_of_them_are(spark):
+    # Two documents of each group start in one shard (node modulo 8), one in another.
+    rows = [(g, 8 * (3 * g + k) + (g + (k == 2)) % 8, 10) for g in range(4000) for k in range(3)]
+    rows += [(10**6 + i, i, 10) for i in range(4000)]
+    placed = sharding.assign_shards(spark.createDataFrame(rows, "grp long, node long, size long")).toPandas()
+    linked = placed[placed.grp < 4000]
+    assert len(placed) == len(rows) and (linked["shard"] == linked.grp % 8).all()
+    assert placed.groupby("shard").size().between(1990, 2010).all()
+
+
+def test_propagation_leaves_no_shard_beyond_its_limit(spark):
+    # Every group has most of its bytes in shard 0, which has room for half of them.
+    rows = [(g, 10, 2, [(6, g, 0), (4, g, 1 + g % 3)]) for g in range(4000)]
+    groups = spark.createDataFrame(rows, "grp long, size long, n long, held array<struct<size: long, tie: long, shard: int>>")
+    found = sharding.propagate(groups, 4, limit=24000).toPandas()
+    loads = found.groupby("home")["size"].sum()
+    assert len(found) == 4000 and loads.max() <= 24000 * 1.05 and loads[0] > 12000
