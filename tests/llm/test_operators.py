@@ -9,7 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tapelake.llm import contamination, hash_index, hosts, mixing, repeats, sharding, simhash, suffix_tree, token_counts, toxicity
 from tapelake.llm.automaton import SuffixAutomaton
 
@@ -322,3 +324,16 @@ def test_propagation_leaves_no_shard_beyond_its_limit(spark):
     found = sharding.propagate(groups, 4, limit=24000).toPandas()
     loads = found.groupby("home")["size"].sum()
     assert len(found) == 4000 and loads.max() <= 24000 * 1.05 and loads[0] > 12000
+
+
+def test_last_stage_of_corpus_gathers_copies_where_most_of_them_start(spark):
+    rows = [(i, f"text {i % 2500:05}") for i in range(7500)] + [(10000 + i, f"other {i}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    starts = docs.select("doc_id", F.pmod(sharding.node_columns()[1], F.lit(8)).alias("start"))
+    placed = corpus_pipeline.shard(spark, docs, "").join(starts, "doc_id").toPandas()
+    copied = placed[placed.text.str.startswith("text")]
+    most = copied.groupby("text").start.agg(lambda s: s.mode().iloc[0] if s.duplicated().any() else -1)
+    most = most[most >= 0]
+    assert len(placed) == len(rows) and len(most) > 500
+    assert (copied.groupby("text")["shard"].nunique() == 1).all()
+    assert (copied.groupby("text")["shard"].first()[most.index] == most).all()
