@@ -104,9 +104,11 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: i
 def split_words(texts: pa.Array, separators: np.ndarray = BLANKS, fold: bool = False) -> Words:
     """Find and hash the words of each text; ``fold`` lower-cases A-Z first."""
     data, offsets = text_buffer(texts)
+    raw = data.tobytes()  # bytes.translate is faster than indexing a table
     if fold:
-        data = FOLD[data]
-    inside = ~separators[data]
+        raw = raw.translate(FOLD.tobytes())
+        data = np.frombuffer(raw, np.uint8)
+    inside = np.frombuffer(raw.translate((~separators).tobytes()), bool)
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]

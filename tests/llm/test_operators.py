@@ -337,3 +337,24 @@ def test_last_stage_of_corpus_gathers_copies_where_most_of_them_start(spark):
     assert len(placed) == len(rows) and len(most) > 500
     assert (copied.groupby("text")["shard"].nunique() == 1).all()
     assert (copied.groupby("text")["shard"].first()[most.index] == most).all()
+
+
+def test_hashes_are_found_in_a_table_whose_ranges_are_crowded_or_empty():
+    rng = np.random.default_rng(3)
+    table = np.unique(np.r_[rng.integers(0, 2**64, 5000, np.uint64), np.arange(40, dtype=np.uint64), np.uint64(2**63) + np.arange(30, dtype=np.uint64)])
+    keys = np.r_[table, rng.integers(0, 2**64, 5000, np.uint64), np.uint64(50), np.uint64(2**64 - 2)]
+    places = {int(k): i for i, k in enumerate(table)}
+    found = suffix_tree._find(np.append(table, np.uint64(2**64 - 1)), suffix_tree._ranges(table), keys)
+    assert found.tolist() == [places.get(int(k), -1) for k in keys]
+
+
+def test_copies_in_several_batches_score_like_a_single_text(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON", 2)
+    rows = [(i, f"red w{i % 7} blue w{i % 5} green w{i % 3}") for i in range(210)]
+    scores = []
+    for parts in (1, 6):
+        docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(parts, "doc_id")
+        found = suffix_tree.score_texts(docs, F.lit(True)).select("row.doc_id", "n_known", "base_score", "score").toPandas()
+        scores.append(found.sort_values("doc_id").reset_index(drop=True))
+    assert (scores[0].n_known == scores[1].n_known).all() and (scores[0].n_known == 7).all()
+    assert np.allclose(scores[0].base_score, scores[1].base_score) and np.allclose(scores[0].score, scores[1].score)
