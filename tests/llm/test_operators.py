@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import tracemalloc
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -244,6 +246,27 @@ def test_contexts_seen_few_times_count_in_a_large_corpus(spark):
     assert scored["train_tokens"] > 1_200_000 and scored["score"] > scored["base_score"] + 10
 
 
+def test_text_scores_hold_little_memory_beside_the_texts(spark, monkeypatch, tmp_path):
+    map_batches = suffix_tree.map_batches
+
+    def measured(df, function, schema):
+        def run(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            (tmp_path / uuid.uuid4().hex).write_text(str(tracemalloc.get_traced_memory()[1]))
+            tracemalloc.stop()
+
+        return map_batches(df, run, schema)
+
+    monkeypatch.setattr(suffix_tree, "map_batches", measured)
+    monkeypatch.setattr(suffix_tree, "COMMON", 1000)
+    rng = np.random.default_rng(8)
+    texts = [(i, " ".join(f"w{x}" for x in rng.zipf(1.3, 20_000) % 5000)) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string").coalesce(1)
+    assert suffix_tree.score_texts(docs, docs["doc_id"] % 5 != 1).count() == 100
+    assert max(int(f.read_text()) for f in tmp_path.iterdir()) < 110 << 20
+
+
 def test_token_counts_match_best_splits(docs, rows, empty):
     pieces = {"▁": -3.0, "▁ka": -2.0, "n": -2.5, "▁k": -2.2, "an": -2.1, "a": -3.0, "▁To": -2.0, "s": -2.0, "l": -2.0, "lo": -1.9, "▁lo": -1.0}
     trie = token_counts.PieceTrie(pieces)
